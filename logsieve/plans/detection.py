@@ -78,6 +78,15 @@ def detector_report(spark: SparkSession, model: det.Detector, rows: DataFrame) -
                     F.lit(sil).alias("silhouette")))
 
 
+def fit_and_flag(spark: SparkSession, training: DataFrame, access: DataFrame, model_path: str,
+                 threshold: float = det.THRESHOLD) -> tuple[det.Detector, DataFrame]:
+    """Fit the detector on parsed ``training`` rows, save it to ``model_path``, load it
+    back and return it with the anomalies among the parsed ``access`` rows."""
+    det.save_detector(det.fit_detector(training), model_path)
+    loaded = det.load_detector(model_path)
+    return loaded, det.anomalies(det.score(access, loaded), threshold)
+
+
 def train_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the detector; report its clusters, cost and silhouette."""
     key = _key(spark, data_dir)

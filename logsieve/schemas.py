@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     BooleanType, DateType, DoubleType, IntegerType, LongType, StringType,
-    StructField, StructType, TimestampType,
+    StructField, StructType, TimestampNTZType, TimestampType,
 )
 
 
@@ -35,7 +35,7 @@ SEARCH_RESPONSES = _struct(
 TRAIN_LINES = _struct(("line_id", LongType()), ("value", StringType()))
 
 EVENTS = _struct(
-    ("event_id", LongType()), ("ts", TimestampType()), ("user_id", LongType()),
+    ("event_id", LongType()), ("ts", TimestampNTZType()), ("user_id", LongType()),
     ("event_type", StringType()), ("value", DoubleType()), ("props", StringType()))
 
 TABLES: dict[str, StructType] = {

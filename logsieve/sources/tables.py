@@ -20,9 +20,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Tables hold UTC instants and every report (hours, days, alert times) is in
+    UTC, so reading a table pins the session time zone to UTC."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str,
                schema: StructType | None = None) -> DataFrame:
     """Batch read of one table with its declared schema."""
+    use_utc(spark)
     return spark.read.schema(schema or TABLES[name]).parquet(table_path(data_dir, name))
 
 
@@ -53,5 +60,6 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType,
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of one table with its declared schema."""
+    use_utc(spark)
     return stream_parquet(spark, table_path(data_dir, name), TABLES[name],
                           max_files_per_trigger)
