@@ -48,6 +48,21 @@ def in_range(ts_col: str, gte: dt.datetime, lt: dt.datetime) -> Column:
     return (c >= F.lit(as_utc(gte))) & (c < F.lit(as_utc(lt)))
 
 
+def ingested_between(df: DataFrame, gte: dt.datetime, lt: dt.datetime,
+                     ts_col: str = "ingested_ts", date_col: str = "ingest_date") -> DataFrame:
+    """Rows with ``gte <= ts < lt``.
+
+    On a store partitioned by ingest date the matching date bounds are added
+    as well, so whole days outside the range are pruned before any file is
+    opened.
+    """
+    rows = df.where(in_range(ts_col, gte, lt))
+    if date_col in df.columns:
+        first, last = as_utc(gte).date(), as_utc(lt).date()
+        rows = rows.where((F.col(date_col) >= F.lit(first)) & (F.col(date_col) <= F.lit(last)))
+    return rows
+
+
 def trailing(ts_col: str, now: dt.datetime, seconds: int = POLL_SECONDS) -> Column:
     """``now - seconds <= ts < now``."""
     now = as_utc(now)

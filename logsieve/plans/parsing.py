@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logsieve.operators import counts, parsing
-from logsieve.schemas import ACCESS_FIELDS
+from logsieve.schemas import ACCESS_FIELDS, PARSED_ACCESS_LINE, conform
 from logsieve.session import new_work_dir
 from logsieve.sources.quarantine import write_split
 from logsieve.sources.tables import read_table
@@ -19,12 +19,12 @@ def parsed_access_lines(spark: SparkSession, data_dir: str, dialect: str = "zone
 
 def parse_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed request records of every accepted access line (zoneless dialect)."""
-    return parsed_access_lines(spark, data_dir).select("line_id", *ACCESS_FIELDS)
+    return conform(parsed_access_lines(spark, data_dir), PARSED_ACCESS_LINE)
 
 
 def parse_access_logs_clf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed request records in the standard dialect (zone offsets, '-' sizes)."""
-    return parsed_access_lines(spark, data_dir, "clf").select("line_id", *ACCESS_FIELDS)
+    return conform(parsed_access_lines(spark, data_dir, "clf"), PARSED_ACCESS_LINE)
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,6 +58,15 @@ ACCESS_RECORD = _struct(
 
 ACCESS_FIELDS = [f.name for f in ACCESS_RECORD.fields]
 
+#: A parsed access line: its id, then the record.
+PARSED_ACCESS_LINE = StructType([StructField("line_id", LongType(), True)] + ACCESS_RECORD.fields)
+
+
+def conform(df, schema: StructType):
+    """Select exactly the declared columns, cast to the declared types."""
+    from pyspark.sql import functions as F
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
 #: A stored log document in flat form, with its routing columns.
 STORED_DOC = _struct(
     ("doc_id", LongType()), ("message", StringType()), ("event_ts", TimestampType()),

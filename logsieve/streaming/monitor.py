@@ -100,6 +100,26 @@ def _batch_writer(detector: det.Detector, paths: MonitorPaths, keys: list[str],
     return process
 
 
+def detect(lines: DataFrame, detector: det.Detector, threshold: float = det.THRESHOLD,
+           text_col: str = "value") -> DataFrame:
+    """Anomalies of a stream (or batch) of access lines, as a DataFrame.
+
+    Stateless: parse, score with the frozen models and filter, so it runs in
+    append mode with no state; rejected lines are simply left out.
+    """
+    scored = det.score(parsing.parse_access_logs(lines, text_col), detector)
+    return det.anomalies(scored, threshold)
+
+
+def preview_sink(parsed: DataFrame, n: int = 10, trigger: dict | None = None,
+                 checkpoint: str | None = None) -> StreamingQuery:
+    """Print the first ``n`` rows of every batch to the console."""
+    writer = parsed.writeStream.format("console").option("numRows", str(n)).option("truncate", "false")
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
+
+
 def monitor_lines(lines: DataFrame, detector: det.Detector, root: str,
                   trigger: dict | None = None, threshold: float = det.THRESHOLD) -> StreamingQuery:
     """Monitor a stream of access lines (``line_id``, ``value``, ``ingested_ts`` ...)."""

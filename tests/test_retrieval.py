@@ -96,3 +96,18 @@ def test_default_now_is_end_of_busiest_poll(spark, sf001):
     now = plans.default_now(spark, sf001)
     assert now.second % 10 == 0 and now.microsecond == 0
     assert plans.recent_logs(spark, sf001).count() >= 1
+
+
+def test_store_range_prunes_days(spark, sf001, scratch):
+    from logsieve.operators import ingest
+    from logsieve.sources import store
+    docs = store.with_ingest_date(ingest.route_by_type(spark.read.parquet(f"{sf001}/shipped_docs.parquet")))
+    path = f"{scratch}/store"
+    store.append_routed(docs, path)
+    stored = store.read_store(spark, path, store.store_schema(docs))
+    gte, lt = dt.datetime(2025, 3, 5, 11), dt.datetime(2025, 3, 5, 13)
+    got = r.ingested_between(stored, gte, lt)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ingest_date" in plan
+    want = docs.where(r.in_range("ingested_ts", gte, lt))
+    assert got.count() == want.count()
