@@ -13,7 +13,13 @@ Scoring uses the one-hot structure instead of dense vectors. For a centre
 
 The middle term is a constant per centre and each row has at most one active
 slot per category, so the cost per row is constant whatever the vocabulary.
-All of it is built-in column arithmetic inside whole-stage code generation.
+
+While the model is small (``LITERAL_SLOTS`` slots or fewer) the per-slot
+terms ride in the plan as literal arrays indexed by the encoder's category
+index: built-in arithmetic inside whole-stage code generation, no shuffle. A
+wider model (endpoints with query strings can make the vocabulary huge) is
+scored by joining each category with a table of per-label terms instead, so
+nothing whose size grows with the vocabulary is shipped to every task.
 """
 
 from __future__ import annotations
@@ -30,6 +36,7 @@ from pyspark.sql import functions as F
 from logsieve.operators import features as feat
 
 THRESHOLD = 100.0
+LITERAL_SLOTS = 100_000
 FEATURE_MODEL_DIR = "features"
 CLUSTER_MODEL_DIR = "kmeans"
 
@@ -102,19 +109,50 @@ def rounded_score(sq_distance: Column) -> Column:
     return F.bround(F.sqrt(sq_distance), 0).cast("long")
 
 
-def score(df: DataFrame, detector: Detector, keep_features: bool = False) -> DataFrame:
+def _label_terms(detector: Detector, name: str, first: int) -> DataFrame:
+    """Per training label of one category: ``1 - 2 c_k[slot]`` for every centre k."""
+    from pyspark.sql import SparkSession
+    spark = SparkSession.active()
+    centers = detector.centers()
+    labels = feat.vocabularies(detector.features)[name]
+    rows = [(label, *[1.0 - 2.0 * c[first + i] for c in centers]) for i, label in enumerate(labels)]
+    cols = ", ".join(f"__t{k} double" for k in range(len(centers)))
+    return spark.createDataFrame(rows, f"__label string, {cols}")
+
+
+def _wide_distances(df: DataFrame, detector: Detector) -> tuple[DataFrame, list[Column]]:
+    offsets, _ = feat.slot_offsets(detector.features)
+    centers = detector.centers()
+    rows = df
+    sums = [(F.col(feat.NUMERIC).cast("double") - F.lit(c[0])) ** 2 + F.lit(float(sum(v * v for v in c[1:])))
+            for c in centers]
+    for name, first in offsets.items():
+        terms = _label_terms(detector, name, first)
+        renamed = terms.select(F.col("__label").alias(f"__{name}_label"),
+                               *[F.col(f"__t{k}").alias(f"__{name}_t{k}") for k in range(len(centers))])
+        rows = rows.join(renamed, rows[name] == renamed[f"__{name}_label"], "left")
+        sums = [acc + F.coalesce(F.col(f"__{name}_t{k}"), F.lit(0.0)) for k, acc in enumerate(sums)]
+    return rows, sums
+
+
+def score(df: DataFrame, detector: Detector, keep_features: bool = False,
+          literal_slots: int = LITERAL_SLOTS) -> DataFrame:
     """Adds ``cluster`` (nearest centre, ties to the lower number), ``sq_distance``
     and ``score``. Feature columns added on the way are dropped unless
     ``keep_features``."""
-    rows = feat.featurize(df, detector.features)
-    if keep_features:
-        extra = [c for c in rows.columns if c not in df.columns]
-        df = rows.select(*df.columns, *extra)
+    _, n_slots = feat.slot_offsets(detector.features)
     centers = detector.centers()
-    if detector.normalized:
-        dists = [_sq_distance_dense(c) for c in centers]
+    if detector.normalized or keep_features or n_slots <= literal_slots:
+        rows = feat.featurize(df, detector.features)
+        if keep_features:
+            extra = [c for c in rows.columns if c not in df.columns]
+            df = rows.select(*df.columns, *extra)
+        if detector.normalized:
+            dists = [_sq_distance_dense(c) for c in centers]
+        else:
+            dists = [_sq_distance_one_hot(detector, c) for c in centers]
     else:
-        dists = [_sq_distance_one_hot(detector, c) for c in centers]
+        rows, dists = _wide_distances(df, detector)
     tmp = [f"__d{i}" for i in range(len(dists))]
     rows = rows.select(*df.columns, *[d.alias(t) for d, t in zip(dists, tmp)])
     cluster, best = F.lit(0), F.col(tmp[0])

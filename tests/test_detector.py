@@ -146,3 +146,18 @@ def test_written_anomalies_replace_on_rerun(spark, sf001, scratch):
 def test_scoring_plan_has_no_python(spark, sf001):
     plan = detection.scored_access_lines(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "Exchange" not in plan
+
+
+def test_wide_model_join_path_matches_literal_path(spark, small_model):
+    model, _ = small_model
+    rows = _frame(spark, [_entry(200, "/news", "POST"), _entry(404, "/x"), _entry(302, "/", "PUT"),
+                          _entry(500, "/blog")])
+    narrow = det.score(rows, model).select("line_id", "cluster", "sq_distance", "score").collect()
+    wide_df = det.score(rows, model, literal_slots=0)
+    plan = wide_df._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan
+    wide = wide_df.select("line_id", "cluster", "sq_distance", "score").collect()
+    a = {r.line_id: r for r in narrow}
+    for r in wide:
+        assert (r.cluster, r.score) == (a[r.line_id].cluster, a[r.line_id].score)
+        assert math.isclose(r.sq_distance, a[r.line_id].sq_distance, rel_tol=1e-12)
