@@ -22,6 +22,7 @@ from logsieve.session import new_work_dir
 from logsieve.sources.sinks import write_batch, write_text_lines
 
 _SAVED: dict[tuple[str, str], str] = {}
+_LOADED: dict[tuple[str, str], det.Detector] = {}
 
 ANOMALY_COLUMNS = ["line_id", "score", "response_code", "endpoint", "method", "ip_address"]
 
@@ -43,6 +44,7 @@ def fit_and_save(spark: SparkSession, data_dir: str, normalize: bool = False,
     model = det.fit_detector(rows, normalize=normalize)
     path = path or new_work_dir(spark, "detector-normalized" if normalize else "detector")
     det.save_detector(model, path)
+    _LOADED.pop((spark.sparkContext.applicationId, path), None)
     if not normalize:
         _SAVED[_key(spark, data_dir)] = path
     return model, path, rows
@@ -57,8 +59,13 @@ def detector_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def saved_detector(spark: SparkSession, data_dir: str) -> det.Detector:
-    """The saved detector for this data folder, loaded from storage."""
-    return det.load_detector(detector_path(spark, data_dir))
+    """The saved detector for this data folder, loaded from storage once per
+    application (a re-save through this module drops the loaded copy)."""
+    path = detector_path(spark, data_dir)
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _LOADED:
+        _LOADED[key] = det.load_detector(path)
+    return _LOADED[key]
 
 
 def _centers_frame(spark: SparkSession, model: det.Detector) -> DataFrame:
@@ -78,7 +85,7 @@ def detector_report(spark: SparkSession, model: det.Detector, rows: DataFrame) -
                     F.lit(sil).alias("silhouette")))
 
 
-def fit_and_flag(spark: SparkSession, training: DataFrame, access: DataFrame, model_path: str,
+def fit_and_flag(training: DataFrame, access: DataFrame, model_path: str,
                  threshold: float = det.THRESHOLD) -> tuple[det.Detector, DataFrame]:
     """Fit the detector on parsed ``training`` rows, save it to ``model_path``, load it
     back and return it with the anomalies among the parsed ``access`` rows."""
