@@ -114,3 +114,24 @@ def record_columns(groups: Column, guard: bool = True) -> list[Column]:
         g(9).try_cast("long").alias("content_size"),
         request_time(stamp, g(4)).alias("event_ts"),
     ]
+
+
+# Prefixes of the zoneless entry, in reading order; the first that fails names
+# the part of the format a rejected line breaks.
+_CLIENT = r"^\S+ \S+ \S+ \["
+_STAMP = _CLIENT + r"[\w:/]+\s\] "
+_STAMP_COLON = _CLIENT + r"[\w/]*:[\w:/]*\s\] "
+_REQUEST = _STAMP_COLON + r'"\S+ \S+ \S+" '
+_STATUS = _REQUEST + r"\d{3} "
+REJECT_STAGES = [("client", _CLIENT), ("stamp", _STAMP), ("stamp_colon", _STAMP_COLON),
+                 ("request", _REQUEST), ("status", _STATUS)]
+
+
+def reject_reason(col: Column | str) -> Column:
+    """For a rejected zoneless entry, the first part of the format it breaks:
+    'empty', 'client', 'stamp', 'stamp_colon', 'request', 'status' or 'size'."""
+    c = F.col(col) if isinstance(col, str) else col
+    out = F.when(c.isNull() | (c == F.lit("")), F.lit("empty"))
+    for name, prefix in REJECT_STAGES:
+        out = out.when(~c.rlike(prefix), F.lit(name))
+    return out.otherwise(F.lit("size"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -65,3 +65,15 @@ def distinct_clients_per_day(parsed: DataFrame, ts_col: str = "event_ts",
     return (parsed.where(F.col(ts_col).isNotNull())
                   .groupBy(F.to_date(ts_col).alias("day"))
                   .agg(F.approx_count_distinct(client_col, rsd).cast("double").alias("n_clients_est")))
+
+
+def top_per_group(df: DataFrame, group: str, item: str, n: int = 10) -> DataFrame:
+    """The ``n`` most frequent ``item`` values per ``group`` value: ``rank``, ``n``.
+
+    Counted with a partial aggregation; the ranking is a window group limit,
+    so only ``n`` rows per group and task cross the shuffle.
+    """
+    counted = df.groupBy(group, item).agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy(group).orderBy(F.col("n").desc(), F.col(item).asc())
+    ranked = counted.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+    return ranked.select(group, "rank", item, "n")

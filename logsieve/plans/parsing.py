@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logsieve.functions.access import reject_reason
 from logsieve.operators import counts, parsing
 from logsieve.schemas import ACCESS_FIELDS, PARSED_ACCESS_LINE, conform
 from logsieve.session import new_work_dir
@@ -32,6 +33,17 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.rejected_lines(read_table(spark, data_dir, "access_lines")).select("line_id", "value")
 
 
+def rejected_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rejected access line with the first part of the entry format it breaks."""
+    rejected = parsing.rejected_lines(read_table(spark, data_dir, "access_lines"))
+    return rejected.select("line_id", reject_reason("value").alias("reason"))
+
+
+def top_endpoints_per_status(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` most requested endpoints for each response status."""
+    return counts.top_per_group(parsed_access_lines(spark, data_dir), "response_code", "endpoint", n)
+
+
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per response status over all accepted access lines."""
     return counts.status_counts(parsed_access_lines(spark, data_dir))

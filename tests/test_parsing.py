@@ -135,3 +135,20 @@ def test_quarantine_keeps_every_piece(spark, sf001):
     train = spark.read.parquet(f"{sf001}/train_lines.parquet")
     n_pieces = train.select(F.size(F.split("value", ",", -1)).alias("k")).agg(F.sum("k")).first()[0]
     assert accepted.count() + rejected.count() == n_pieces
+
+
+def test_reject_reasons(spark):
+    from logsieve.functions.access import reject_reason
+    lines = {
+        "": "empty",
+        " " + BASE: "client",
+        BASE.replace("08:15:30 ]", "08:15:30 -0700]"): "stamp",
+        BASE.replace("08:15:30 ]", "08:15:30]"): "stamp",
+        BASE.replace("05/Mar/2024:08:15:30", "05/Mar/2024"): "stamp_colon",
+        BASE.replace(" HTTP/1.0", ""): "request",
+        BASE.replace(" 200 ", " 20 "): "status",
+        BASE.replace(" 512", " -"): "size",
+    }
+    df = spark.createDataFrame([(v,) for v in lines], "value string")
+    got = {r.value: r.reason for r in df.select("value", reject_reason("value").alias("reason")).collect()}
+    assert got == lines
