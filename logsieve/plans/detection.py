@@ -87,11 +87,11 @@ def detector_report(spark: SparkSession, model: det.Detector, rows: DataFrame) -
 
 def fit_and_flag(training: DataFrame, access: DataFrame, model_path: str,
                  threshold: float = det.THRESHOLD) -> tuple[det.Detector, DataFrame]:
-    """Fit the detector on parsed ``training`` rows, save it to ``model_path``, load it
-    back and return it with the anomalies among the parsed ``access`` rows."""
-    det.save_detector(det.fit_detector(training), model_path)
-    loaded = det.load_detector(model_path)
-    return loaded, det.anomalies(det.score(access, loaded), threshold)
+    """Fit the detector on parsed ``training`` rows, save it to ``model_path``
+    and return it with the anomalies among the parsed ``access`` rows."""
+    model = det.fit_detector(training)
+    det.save_detector(model, model_path)
+    return model, det.anomalies(det.score(access, model), threshold)
 
 
 def train_detector(spark: SparkSession, data_dir: str) -> DataFrame:
