@@ -18,6 +18,23 @@ def status_counts(parsed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return parsed.groupBy(*by, "response_code").agg(F.count(F.lit(1)).alias("n"))
 
 
+def windowed_status_counts(parsed: DataFrame, time_col: str = "ingested_ts",
+                           size: str = "10 seconds", watermark: str | None = None) -> DataFrame:
+    """Requests per (tumbling window of ``time_col``, status): ``window_start``,
+    ``response_code``, ``n``.
+
+    On a stream with a ``watermark`` this runs in append mode, emitting each
+    window once when the watermark passes its end; rows later than the
+    watermark are dropped by Spark. Where every late row must count, use the
+    per-batch partial counts of ``logsieve.streaming.jobs`` instead.
+    """
+    rows = parsed.withWatermark(time_col, watermark) if watermark else parsed
+    return (rows.where(F.col(time_col).isNotNull())
+                .groupBy(F.window(time_col, size).alias("w"), "response_code")
+                .agg(F.count(F.lit(1)).alias("n"))
+                .select(F.col("w.start").alias("window_start"), "response_code", "n"))
+
+
 def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Drop copies of a row, shuffling only the named (narrow) columns."""
     return df.select(*cols).distinct()

@@ -146,3 +146,17 @@ def test_detect_runs_on_a_stream_in_append_mode(spark, sf001, access_folder, scr
     got = spark.table("detected").select(*detection.ANOMALY_COLUMNS).collect()
     want = detection.detect_anomalies_batch(spark, sf001).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_watermarked_window_counts_emit_closed_windows_once(spark, sf001, access_folder, scratch):
+    from logsieve.operators.counts import windowed_status_counts
+    parsed = parsing.parse_access_logs(_stream(spark, access_folder, ACCESS_LINES))
+    counts = windowed_status_counts(parsed, "ingested_ts", watermark="1 hour")
+    query = (counts.writeStream.outputMode("append").format("memory").queryName("closed_windows")
+             .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
+    run_to_end(query)
+    got = spark.table("closed_windows")
+    assert got.count() == got.select("window_start", "response_code").distinct().count()
+    batch = windowed_status_counts(parsing.parse_access_logs(spark.read.parquet(f"{sf001}/access_lines.parquet")))
+    want = {tuple(r) for r in batch.collect()}
+    assert {tuple(r) for r in got.collect()} <= want
