@@ -13,7 +13,8 @@ DEFAULT_LOGGER = "detector"
 WARNING = "WARNING"
 
 # A warning line holding an anomaly; an optional carriage return may end it.
-ALERT_PATTERN = (r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}) - ([^ ]+) - WARNING - "
+# Endpoint and method may hold any character, so "." is in dot-all mode.
+ALERT_PATTERN = (r"(?s)^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}) - ([^ ]+) - WARNING - "
                  r"\((-?\d+), (-?\d+), '(.*)', '(.*)'\)\r?\z")
 
 

@@ -11,9 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType, BooleanType, DoubleType, LongType, StringType, StructField, StructType,
-)
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 CORRUPT = "_corrupt_record"
 
@@ -22,16 +20,14 @@ def _s(*fields) -> StructType:
     return StructType([StructField(n, t, True) for n, t in fields])
 
 
+# Only the fields the jobs read are declared; other keys of the body are ignored,
+# so an unexpected type in an unused field cannot make a valid body unreadable.
 SOURCE = _s(("@timestamp", StringType()), ("message", StringType()),
-            ("event", _s(("ingested", StringType()), ("dataset", StringType()))),
-            ("fields", _s(("codec", StringType()), ("type", StringType()))))
+            ("event", _s(("ingested", StringType()),)))
 
-HIT = _s(("_index", StringType()), ("_id", StringType()), ("_score", DoubleType()),
-         ("_source", SOURCE))
+HIT = _s(("_source", SOURCE))
 
-RESPONSE = _s(("took", LongType()), ("timed_out", BooleanType()),
-              ("hits", _s(("total", _s(("value", LongType()), ("relation", StringType()))),
-                          ("max_score", DoubleType()), ("hits", ArrayType(HIT)))),
+RESPONSE = _s(("hits", _s(("total", _s(("value", LongType()),)), ("hits", ArrayType(HIT)))),
               (CORRUPT, StringType()))
 
 
