@@ -160,3 +160,18 @@ def test_watermarked_window_counts_emit_closed_windows_once(spark, sf001, access
     batch = windowed_status_counts(parsing.parse_access_logs(spark.read.parquet(f"{sf001}/access_lines.parquet")))
     want = {tuple(r) for r in batch.collect()}
     assert {tuple(r) for r in got.collect()} <= want
+
+
+def test_arrival_windows_finalised_once(spark, sf001, access_folder, scratch):
+    root = f"{scratch}/arrival"
+    for _ in range(2):
+        run_to_end(jobs.status_counts_stream(_stream(spark, access_folder, ACCESS_LINES), root,
+                                             "ingested_ts", grace_seconds=60))
+    finals = spark.read.parquet(f"{root}/final")
+    assert finals.count() > 0
+    assert finals.count() == finals.select("window_start", "response_code").distinct().count()
+    got = jobs.window_status_counts(spark, root)
+    accepted = parsing.parse_access_logs(spark.read.parquet(f"{sf001}/access_lines.parquet"))
+    want = (accepted.groupBy(F.window("ingested_ts", "10 seconds").start.alias("window_start"), "response_code")
+            .agg(F.count(F.lit(1)).alias("n")))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
