@@ -12,7 +12,7 @@ from logsieve.plans import shipping
 T0 = dt.datetime(2025, 3, 5, 8, 0, 0)
 SCHEMA = "file_path string, line_no long, ingested_ts timestamp, value string"
 
-FIXTURE = [
+STACK_TRACE_LINES = [
     ("a.log", 0, "ERROR request failed"),
     ("a.log", 1, "\tat a.B.run"),
     ("a.log", 2, "\tat a.C.call"),
@@ -46,13 +46,13 @@ def _brute_force(rows):
 
 @pytest.mark.parametrize("block", [1, 2, 3, 1 << 16])
 def test_fold_matches_brute_force_for_any_block_size(spark, block):
-    rows = FIXTURE + FIXTURE[:3]
+    rows = STACK_TRACE_LINES + STACK_TRACE_LINES[:3]
     got = ingest.fold_multiline(_lines(spark, rows), block_lines=block).collect()
     assert sorted((r.file_path, r.line_no, r.n_lines, r.message) for r in got) == _brute_force(rows)
 
 
-def test_fold_fixture_entries(spark):
-    got = {(r.file_path, r.line_no): r for r in ingest.fold_multiline(_lines(spark, FIXTURE)).collect()}
+def test_fold_stack_trace_entries(spark):
+    got = {(r.file_path, r.line_no): r for r in ingest.fold_multiline(_lines(spark, STACK_TRACE_LINES)).collect()}
     assert sorted(k for k in got if k[0] == "a.log") == [("a.log", 0), ("a.log", 3), ("a.log", 5)]
     assert got[("a.log", 0)].n_lines == 3
     assert got[("b.log", 0)].message == "  indented first line\n\tcontinues it"
