@@ -253,3 +253,14 @@ def score_quantiles_approx(spark: SparkSession, data_dir: str,
     rows = [F.struct(F.lit(float(q)).alias("q"), F.col("est")[i].cast("long").alias("score_estimate"))
             for i, q in enumerate(quantiles)]
     return est.select(F.inline(F.array(*rows)))
+
+
+def anomaly_rate_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour of request time: requests, anomalies and their share, each line once."""
+    scored = scored_access_lines(spark, data_dir).where(F.col("event_ts").isNotNull())
+    rows = _one_per_line(scored.select(F.date_trunc("hour", "event_ts").alias("hour"), "line_id",
+                                       (F.col("score") > det.THRESHOLD).alias("anomalous")),
+                         ["hour", "line_id", "anomalous"])
+    return (rows.groupBy("hour")
+                .agg(F.count(F.lit(1)).alias("n"), F.count_if("anomalous").alias("n_anomalies"))
+                .withColumn("rate", F.col("n_anomalies") / F.col("n")))

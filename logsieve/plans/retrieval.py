@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsieve.operators import retrieval as r
@@ -128,3 +128,13 @@ def search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
                             (F.col("status") != "invalid").alias("accepted"))
     valid, _ = write_split(tagged, new_work_dir(spark, "search-responses"), rejected_only=["body"])
     return search.explode_hits(valid)
+
+
+def busiest_polls(spark: SparkSession, data_dir: str, n: int = 10, cap: int = r.POLL_CAP) -> DataFrame:
+    """The ``n`` poll windows with the most access documents (earliest first on
+    ties), with what the cap returned and dropped: a top-n report."""
+    counts = r.window_counts(_windowed(spark, data_dir), cap)
+    top = counts.orderBy(F.col("n_matched").desc(), F.col("window_start")).limit(n)
+    w = Window.orderBy(F.col("n_matched").desc(), F.col("window_start"))
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), "window_start",
+                      "n_matched", "n_returned", "n_dropped")

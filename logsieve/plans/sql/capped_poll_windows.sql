@@ -1,9 +1,4 @@
-WITH busiest AS (
-  SELECT make_timestamp(CAST(floor(epoch_us(ingested_ts) / 10000000) AS BIGINT) * 10000000) AS s, count(*) AS n
-  FROM shipped_docs WHERE log_type = 'access_log' GROUP BY 1 ORDER BY n DESC, s LIMIT 1
-),
-now AS (SELECT s + INTERVAL 10 SECOND AS now FROM busiest),
-docs AS (SELECT DISTINCT * FROM shipped_docs WHERE log_type = 'access_log'),
+WITH docs AS (SELECT DISTINCT * FROM shipped_docs WHERE log_type = 'access_log'),
 windowed AS (
   SELECT make_timestamp(CAST(floor(epoch_us(ingested_ts) / 10000000) AS BIGINT) * 10000000) AS window_start, * FROM docs),
 capped AS (
