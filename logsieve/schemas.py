@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType, DateType, DoubleType, IntegerType, LongType, StringType,
     StructField, StructType, TimestampNTZType, TimestampType,
@@ -62,9 +64,8 @@ ACCESS_FIELDS = [f.name for f in ACCESS_RECORD.fields]
 PARSED_ACCESS_LINE = StructType([StructField("line_id", LongType(), True)] + ACCESS_RECORD.fields)
 
 
-def conform(df, schema: StructType):
+def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select exactly the declared columns, cast to the declared types."""
-    from pyspark.sql import functions as F
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 #: A stored log document in flat form, with its routing columns.

@@ -10,6 +10,7 @@ from logsieve.sources import files, store
 from logsieve.streaming.common import run_batches, run_to_end
 
 
+# Log files written by these tests hold made-up lines.
 def _write(folder, name, lines):
     os.makedirs(folder, exist_ok=True)
     with open(os.path.join(folder, name), "w", newline="") as f:

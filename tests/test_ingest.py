@@ -12,6 +12,7 @@ from logsieve.plans import shipping
 T0 = dt.datetime(2025, 3, 5, 8, 0, 0)
 SCHEMA = "file_path string, line_no long, ingested_ts timestamp, value string"
 
+# Made-up application log lines: an error with a stack trace, then odd indentation.
 STACK_TRACE_LINES = [
     ("a.log", 0, "ERROR request failed"),
     ("a.log", 1, "\tat a.B.run"),

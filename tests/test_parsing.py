@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from logsieve.operators import parsing
 from logsieve.plans import parsing as plans
 
+# Made-up access lines for the tests, including deliberately broken variants.
 BASE = '192.0.2.1 - lb1 [05/Mar/2024:08:15:30 ] "GET /news HTTP/1.0" 200 512'
 
 # (line, accepted by zoneless, accepted by clf)

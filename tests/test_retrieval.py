@@ -13,6 +13,7 @@ from logsieve.plans import retrieval as plans
 
 UTC = dt.timezone.utc
 NOW = dt.datetime(2025, 3, 5, 12, 0, 10, tzinfo=UTC)
+# Tests below build made-up stored documents with this schema.
 SCHEMA = "doc_id long, message string, event_ts timestamp, ingested_ts timestamp, log_type string"
 
 

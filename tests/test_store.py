@@ -44,6 +44,7 @@ def test_append_never_rewrites_earlier_partitions(spark, sf001, scratch):
 
 
 def test_replace_drops_superseded_entries(spark, scratch):
+    # Made-up folded entries: line 5 first arrives alone, then as part of line 4's entry.
     schema = "file_path string, line_no long, message string, ingested_ts timestamp, log_type string"
     first = spark.createDataFrame([("f", 5, "\tat x", T0, "application_log"),
                                    ("g", 0, "other file", T0, "application_log")], schema)
