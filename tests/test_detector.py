@@ -161,3 +161,16 @@ def test_wide_model_join_path_matches_literal_path(spark, small_model):
     for r in wide:
         assert (r.cluster, r.score) == (a[r.line_id].cluster, a[r.line_id].score)
         assert math.isclose(r.sq_distance, a[r.line_id].sq_distance, rel_tol=1e-12)
+
+
+def test_flag_boundary_on_training_log(spark, sf01):
+    model = detection.saved_detector(spark, sf01)
+    endpoints = ["/", "/news", "/never-seen"]
+    methods = ["GET", "POST", "PATCH"]
+    codes = [100, 200, 301, 400, 401, 402, 403, 404, 500, 501, 599]
+    entries = [_entry(c, e, m) for c in codes for e in endpoints for m in methods]
+    scored = det.score(_frame(spark, entries), model).collect()
+    for r in scored:
+        assert (r.score > det.THRESHOLD) == (r.response_code >= 403), (r.response_code, r.endpoint, r.method, r.score)
+    at_402 = [r for r in scored if r.response_code == 402]
+    assert all(100 < math.sqrt(r.sq_distance) < 101 for r in at_402)
