@@ -101,14 +101,21 @@ def _batch_writer(detector: det.Detector, paths: MonitorPaths, keys: list[str],
 
 
 def detect(lines: DataFrame, detector: det.Detector, threshold: float = det.THRESHOLD,
-           text_col: str = "value") -> DataFrame:
+           text_col: str = "value", observe_as: str | None = None) -> DataFrame:
     """Anomalies of a stream (or batch) of access lines, as a DataFrame.
 
     Stateless: parse, score with the frozen models and filter, so it runs in
-    append mode with no state; rejected lines are simply left out.
+    append mode with no state; rejected lines are simply left out. With
+    ``observe_as``, each micro-batch also reports ``anomalies`` and
+    ``max_score`` as observed metrics of that name (in the query's progress),
+    computed while the batch is written, with no extra job.
     """
     scored = det.score(parsing.parse_access_logs(lines, text_col), detector)
-    return det.anomalies(scored, threshold)
+    flagged = det.anomalies(scored, threshold)
+    if observe_as:
+        flagged = flagged.observe(observe_as, F.count(F.lit(1)).alias("anomalies"),
+                                  F.max("score").alias("max_score"))
+    return flagged
 
 
 def preview_sink(parsed: DataFrame, n: int = 10, trigger: dict | None = None,

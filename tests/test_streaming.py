@@ -139,13 +139,16 @@ def test_payload_monitor_quarantines_and_counts(spark, sf001, scratch):
 
 def test_detect_runs_on_a_stream_in_append_mode(spark, sf001, access_folder, scratch):
     model = detection.saved_detector(spark, sf001)
-    flagged = monitor.detect(_stream(spark, access_folder, ACCESS_LINES), model)
+    flagged = monitor.detect(_stream(spark, access_folder, ACCESS_LINES), model, observe_as="alerts")
     query = (flagged.writeStream.format("memory").queryName("detected")
              .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
     run_to_end(query)
     got = spark.table("detected").select(*detection.ANOMALY_COLUMNS).collect()
     want = detection.detect_anomalies_batch(spark, sf001).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+    observed = [p["observedMetrics"]["alerts"]["anomalies"] for p in query.recentProgress
+                if "alerts" in p.get("observedMetrics", {})]
+    assert sum(observed) == len(want)
 
 
 def test_watermarked_window_counts_emit_closed_windows_once(spark, sf001, access_folder, scratch):
