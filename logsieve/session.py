@@ -25,11 +25,16 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "logsieve",
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create or get a session with the settings the jobs expect."""
+    """Create or get a session with the settings the jobs expect.
+
+    The web UI is off unless ``extra`` turns it on; batch jobs and tests do
+    not need it, and stage times are in the event log when it is enabled.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
+    settings = {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **(extra or {})}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
