@@ -127,6 +127,9 @@ def test_payload_monitor_quarantines_and_counts(spark, sf001, scratch):
     stream = stream_parquet(spark, f"{sf001}/packed_payloads.parquet",
                             spark.read.parquet(f"{sf001}/packed_payloads.parquet").schema)
     run_to_end(monitor.monitor_payloads(stream, model, root))
+    flagged = monitor.read_anomalies(spark, root, monitor.ANOMALY_PIECE).count()
+    run_to_end(monitor.monitor_payloads(stream, model, root))
+    assert monitor.read_anomalies(spark, root, monitor.ANOMALY_PIECE).count() == flagged
     pieces = parsing.split_payloads(spark.read.parquet(f"{sf001}/packed_payloads.parquet"))
     accepted = parsing.parse_access_logs(pieces, "entry")
     counts = spark.read.parquet(f"{root}/status_counts")
