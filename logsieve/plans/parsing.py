@@ -4,6 +4,7 @@ what they hold."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logsieve.functions.access import reject_reason
 from logsieve.operators import counts, parsing
@@ -33,6 +34,17 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.rejected_lines(read_table(spark, data_dir, "access_lines")).select("line_id", "value")
 
 
+def store_parsed_lines(spark: SparkSession, data_dir: str, path: str,
+                       dialect: str = "zoneless") -> tuple[DataFrame, DataFrame]:
+    """Parse every access line once and store the result under ``path``:
+    typed records and rejected lines, partitioned by ingest day, written in one
+    pass. Reports over a large store can then read the typed table instead of
+    parsing again. Returns (records, rejected) read back."""
+    lines = read_table(spark, data_dir, "access_lines")
+    tagged = parsing.tag_entries(lines, "value", dialect).withColumn("ingest_date", F.to_date("ingested_ts"))
+    return write_split(tagged, path, rejected_only=["value"], partition_by=["ingest_date"])
+
+
 def rejected_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rejected access line with the first part of the entry format it breaks."""
     rejected = parsing.rejected_lines(read_table(spark, data_dir, "access_lines"))

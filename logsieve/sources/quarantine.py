@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 
 def write_split(tagged: DataFrame, path: str, flag: str = "accepted",
-                rejected_only: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """Write ``tagged`` under ``path`` partitioned by ``flag``; return (accepted, rejected).
+                rejected_only: Sequence[str] = (),
+                partition_by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Write ``tagged`` under ``path`` partitioned by ``flag`` (then ``partition_by``);
+    return (accepted, rejected).
 
     Columns in ``rejected_only`` (typically the raw text) are kept on rejected
     rows only, so accepted rows do not store their text twice.
@@ -23,7 +25,8 @@ def write_split(tagged: DataFrame, path: str, flag: str = "accepted",
     out = tagged
     for c in rejected_only:
         out = out.withColumn(c, F.when(~F.col(flag), F.col(c)))
-    out.write.mode("overwrite").partitionBy(flag).parquet(path)
-    schema = out.select(*[c for c in out.columns if c != flag], flag).schema
+    parts = [flag, *partition_by]
+    out.write.mode("overwrite").partitionBy(*parts).parquet(path)
+    schema = out.select(*[c for c in out.columns if c not in parts], *parts).schema
     back = tagged.sparkSession.read.schema(schema).parquet(path)
     return back.where(F.col(flag)).drop(flag), back.where(~F.col(flag)).drop(flag)

@@ -153,3 +153,15 @@ def test_reject_reasons(spark):
     df = spark.createDataFrame([(v,) for v in lines], "value string")
     got = {r.value: r.reason for r in df.select("value", reject_reason("value").alias("reason")).collect()}
     assert got == lines
+
+
+def test_parse_once_then_report(spark, sf001, scratch):
+    records, rejected = plans.store_parsed_lines(spark, sf001, f"{scratch}/parsed")
+    counts = sorted(map(tuple, records.groupBy("response_code").agg(F.count(F.lit(1)).alias("n")).collect()))
+    assert counts == sorted(map(tuple, plans.status_counts(spark, sf001).collect()))
+    assert sorted(r.line_id for r in rejected.collect()) == sorted(
+        r.line_id for r in plans.rejected_lines(spark, sf001).collect())
+    day = records.select("ingest_date").first()[0]
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    plan = records.where(F.col("ingest_date") == day)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ingest_date" in plan
