@@ -164,4 +164,5 @@ def test_parse_once_then_report(spark, sf001, scratch):
     day = records.select("ingest_date").first()[0]
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     plan = records.where(F.col("ingest_date") == day)._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(ingest_date" in plan
+    filters = plan[plan.index("PartitionFilters: ["):]
+    assert "(ingest_date" in filters[:filters.index("]")]
