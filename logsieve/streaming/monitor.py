@@ -68,7 +68,10 @@ def _batch_writer(detector: det.Detector, paths: MonitorPaths, keys: list[str],
                   keep: list[str], text_col: str, arrival_col: str | None,
                   threshold: float, count_by: list[str]):
     def process(batch: DataFrame, batch_id: int) -> None:
-        tagged = parsing.tag_entries(batch, text_col).persist(StorageLevel.MEMORY_AND_DISK)
+        # The raw text is only kept for rejected lines, which go to quarantine.
+        tagged = parsing.tag_entries(batch, text_col)
+        tagged = tagged.withColumn(text_col, F.when(~F.col(parsing.ACCEPTED), F.col(text_col)))
+        tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             accepted = tagged.where(F.col(parsing.ACCEPTED))
             write_batch(status_counts(accepted, by=count_by), paths.status_counts, batch_id)
