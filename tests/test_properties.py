@@ -62,3 +62,26 @@ def test_split_then_join_gives_payload_back(spark, values):
             .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "entry"))),
                                           lambda s: s["entry"]), ",").alias("value")))
     assert sorted(map(tuple, back.collect())) == sorted(enumerate(values))
+
+
+LINE = st.sampled_from(["ERROR failed", "\tat a.B", "  frame", "", "Caused by: x", "\r", "INFO ok", " "])
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(files=st.lists(st.lists(LINE, min_size=1, max_size=25), min_size=1, max_size=4),
+       block=st.integers(1, 7), copies=st.integers(0, 3))
+def test_fold_matches_per_file_pass(spark, files, block, copies):
+    from logsieve.operators import ingest
+    # Made-up application log lines; some rows are repeated as copies.
+    rows = [(f"f{i}.log", n, dt.datetime(2025, 3, 5), v) for i, lines in enumerate(files) for n, v in enumerate(lines)]
+    rows += rows[:copies]
+    df = spark.createDataFrame(rows, "file_path string, line_no long, ingested_ts timestamp, value string")
+    got = sorted((r.file_path, r.line_no, r.message) for r in ingest.fold_multiline(df, block_lines=block).collect())
+    want = []
+    for i, lines in enumerate(files):
+        for n, v in enumerate(lines):
+            if n > 0 and v[:1] in (" ", "\t", "\r", "\n", "\x0b", "\f"):
+                want[-1] = (want[-1][0], want[-1][1], want[-1][2] + "\n" + v)
+            else:
+                want.append((f"f{i}.log", n, v))
+    assert got == sorted(want)
