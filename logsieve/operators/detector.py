@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
@@ -66,11 +67,22 @@ class Detector:
 
 def fit_detector(train: DataFrame, k: int = 2, seed: int = 1, normalize: bool = False,
                  max_iter: int = 20) -> Detector:
-    """Fit the feature model and k-means on parsed training rows."""
-    model = feat.fit_features(train, normalize=normalize)
-    rows = feat.featurize(train, model)
-    kmeans = KMeans(k=k, seed=seed, maxIter=max_iter,
-                    featuresCol=feat.NORM_FEATURES if normalize else feat.FEATURES).fit(rows)
+    """Fit the feature model and k-means on parsed training rows.
+
+    The rows are held (memory, spilling to disk) while the encoder and k-means
+    pass over them, so the input is read and parsed once.
+    """
+    level = train.storageLevel
+    owned = not (level.useMemory or level.useDisk)
+    rows_in = train.persist(StorageLevel.MEMORY_AND_DISK) if owned else train
+    try:
+        model = feat.fit_features(rows_in, normalize=normalize)
+        rows = feat.featurize(rows_in, model)
+        kmeans = KMeans(k=k, seed=seed, maxIter=max_iter,
+                        featuresCol=feat.NORM_FEATURES if normalize else feat.FEATURES).fit(rows)
+    finally:
+        if owned:
+            rows_in.unpersist()
     return Detector(model, kmeans)
 
 
