@@ -66,9 +66,13 @@ class Detector:
 
 
 def fit_detector(train: DataFrame, k: int = 2, seed: int = 1, normalize: bool = False,
-                 max_iter: int = 20) -> Detector:
+                 max_iter: int = 100, tol: float = 0.0) -> Detector:
     """Fit the feature model and k-means on parsed training rows.
 
+    With ``tol=0`` k-means iterates until no centre moves, that is until the
+    assignment is stable: every row is in its nearest centre's cluster and
+    every centre is the mean of its rows (within ``max_iter`` iterations).
+
     The rows are held (memory, spilling to disk) while the encoder and k-means
     pass over them, so the input is read and parsed once.
     """
@@ -78,7 +82,7 @@ def fit_detector(train: DataFrame, k: int = 2, seed: int = 1, normalize: bool =
     try:
         model = feat.fit_features(rows_in, normalize=normalize)
         rows = feat.featurize(rows_in, model)
-        kmeans = KMeans(k=k, seed=seed, maxIter=max_iter,
+        kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol,
                         featuresCol=feat.NORM_FEATURES if normalize else feat.FEATURES).fit(rows)
     finally:
         if owned:
