@@ -181,3 +181,18 @@ def test_arrival_windows_finalised_once(spark, sf001, access_folder, scratch):
     want = (accepted.groupBy(F.window("ingested_ts", "10 seconds").start.alias("window_start"), "response_code")
             .agg(F.count(F.lit(1)).alias("n")))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_packed_polls_stream_equals_batch(spark, sf001, scratch, tmp_path_factory):
+    from logsieve.plans import retrieval as retrieval_plans
+    folder = _split_files(f"{sf001}/shipped_docs.parquet", str(tmp_path_factory.mktemp("pp") / "in"),
+                          "ingested_ts", parts=5)
+    root = f"{scratch}/polls"
+    for _ in range(2):
+        run_to_end(jobs.packed_polls_stream(_stream(spark, folder, SHIPPED_DOCS), root, cap=3, grace_seconds=60))
+    written = spark.read.parquet(f"{root}/payloads")
+    assert written.count() > 0
+    assert written.count() == written.select("window_start").distinct().count()
+    got = jobs.packed_polls(spark, root, cap=3).select("window_start", "n", "payload").collect()
+    want = retrieval_plans.pack_messages(spark, sf001, n=3).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
