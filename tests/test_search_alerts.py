@@ -56,3 +56,17 @@ def test_alert_round_trip(spark):
     assert (parsed[0].score, parsed[0].response_code, parsed[0].endpoint, parsed[0].method) == (198, 500, "/news", "POST")
     assert parsed[0].log_ts == dt.datetime(2024, 1, 1, 0, 0, 10, 123000)
     assert parsed[2].score is None and parsed[3].score is None
+
+
+def test_alerts_for_detected_anomalies_read_back_exactly(spark, sf001):
+    from logsieve.plans import detection
+    flagged = detection.flagged_lines(spark, sf001)
+    lines = detection.alert_rows(flagged)
+    back = lines.select("line_id", *alert_columns(F.col("line")))
+    got = sorted((r.line_id, r.score, r.response_code, r.endpoint, r.method, r.logger) for r in back.collect())
+    want = sorted((r.line_id, r.score, r.response_code, r.endpoint, r.method, "detector")
+                  for r in flagged.collect())
+    assert got == want and got
+    times = {r.line_id: r.log_ts for r in back.collect()}
+    for r in flagged.collect():
+        assert times[r.line_id] == r.ingested_ts.replace(microsecond=r.ingested_ts.microsecond // 1000 * 1000)
