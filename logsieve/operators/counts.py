@@ -94,3 +94,22 @@ def top_per_group(df: DataFrame, group: str, item: str, n: int = 10) -> DataFram
     w = Window.partitionBy(group).orderBy(F.col("n").desc(), F.col(item).asc())
     ranked = counted.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
     return ranked.select(group, "rank", item, "n")
+
+
+def late_files(parsed: DataFrame, id_col: str = "line_id", event_col: str = "event_ts",
+               ingest_col: str = "ingested_ts", late_after: float = 60.0) -> DataFrame:
+    """Per source file: lines, lines ingested more than ``late_after`` seconds
+    after their request, that share, the worst delay, and a rank by share."""
+    delay = (F.unix_micros(F.col(ingest_col)) - F.unix_micros(F.col(event_col))) / F.lit(1e6)
+    rows = distinct_rows(parsed.where(F.col(event_col).isNotNull())
+                               .select("file_path", id_col, delay.alias("delay")),
+                         ["file_path", id_col, "delay"])
+    per_file = rows.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("delay") > late_after).alias("n_late"),
+        F.max("delay").alias("max_delay"))
+    per_file = per_file.withColumn("share_late", F.col("n_late") / F.col("n"))
+    # One row per file: ranking the files needs no more than the file count in one task.
+    w = Window.orderBy(F.col("share_late").desc(), F.col("file_path"))
+    return per_file.select(F.row_number().over(w).cast("int").alias("rank"), "file_path", "n",
+                           "n_late", "share_late", "max_delay")
+

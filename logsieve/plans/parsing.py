@@ -89,6 +89,11 @@ def distinct_clients_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.distinct_clients_per_day(parsed_access_lines(spark, data_dir))
 
 
+def late_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source files ranked by the share of their lines ingested over a minute late."""
+    return counts.late_files(parsed_access_lines(spark, data_dir))
+
+
 def split_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay payloads cut at every comma: ``payload_id``, ``pos``, ``entry``."""
     return parsing.split_payloads(read_table(spark, data_dir, "packed_payloads")
