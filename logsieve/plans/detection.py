@@ -3,7 +3,8 @@
 Training reads the training log, quarantines entries that do not parse, fits
 the feature model and k-means and saves both models. Scoring jobs load the
 saved models; within one application the detector trained on a data folder is
-saved once and loaded by every later job.
+saved once and loaded by every later job (a data folder's tables are taken as
+immutable; ``train_detector`` refits and replaces the saved copy).
 """
 
 from __future__ import annotations
