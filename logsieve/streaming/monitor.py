@@ -3,15 +3,17 @@ score every accepted line with the saved detector and record anomalies,
 alerts and rejected lines.
 
 The detector is loaded once when the monitor starts. Each batch is parsed once
-and kept in memory while its outputs are written; every output is written by
-the executors under ``batch_id=<id>`` and replaced if the batch is replayed.
+and written as the batch's parsed records (raw text kept only for rejected
+lines), which every other output then reads: the parse is not repeated, and
+the lineage of the outputs is cut at durable storage, so a lost executor
+costs a re-read, not a re-parse. Every output is written by the executors
+under ``batch_id=<id>`` and replaced if the batch is replayed.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,6 +37,10 @@ class MonitorPaths:
 
     root: str
 
+    @property
+    def parsed(self) -> str:
+        return f"{self.root}/parsed"
+
     @property
     def status_counts(self) -> str:
         return f"{self.root}/status_counts"
@@ -68,38 +74,36 @@ def _batch_writer(detector: det.Detector, paths: MonitorPaths, keys: list[str],
                   keep: list[str], text_col: str, arrival_col: str | None,
                   threshold: float, count_by: list[str]):
     def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         # The raw text is only kept for rejected lines, which go to quarantine.
         tagged = parsing.tag_entries(batch, text_col)
         tagged = tagged.withColumn(text_col, F.when(~F.col(parsing.ACCEPTED), F.col(text_col)))
-        tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            accepted = tagged.where(F.col(parsing.ACCEPTED))
-            write_batch(status_counts(accepted, by=count_by), paths.status_counts, batch_id)
-            if arrival_col:
-                write_batch(window_partials(accepted, arrival_col, POLL_SECONDS, ["response_code"]),
-                            paths.window_counts, batch_id)
-            rejected = tagged.where(~F.col(parsing.ACCEPTED)).select(*keep, text_col)
-            write_batch(rejected, paths.rejects, batch_id)
-            scored = det.score(accepted.drop(parsing.ACCEPTED, text_col), detector)
-            flagged = det.anomalies(scored, threshold).select(
-                *keys, "score", "response_code", "endpoint", "method", "ip_address",
-                "event_ts", *([arrival_col] if arrival_col else []))
-            write_batch(flagged, paths.anomalies, batch_id)
-            written = batch.sparkSession.read.schema(flagged.schema).parquet(
-                f"{paths.anomalies}/batch_id={int(batch_id)}")
-            if arrival_col:
-                clock = F.col(arrival_col)
-                write_batch(written.groupBy(F.window(arrival_col, f"{POLL_SECONDS} seconds").start
-                                            .alias("window_start"))
-                                   .agg(F.count(F.lit(1)).alias("n"), F.max("score").alias("max_score")),
-                            paths.anomaly_windows, batch_id)
-            else:
-                clock = F.current_timestamp()
-            lines = written.select(alert_line(clock, F.col("score"), F.col("response_code"),
-                                              F.col("endpoint"), F.col("method")).alias("line"))
-            write_text_lines(lines, "line", f"{paths.alerts}/batch_id={int(batch_id)}")
-        finally:
-            tagged.unpersist()
+        write_batch(tagged, paths.parsed, batch_id)
+        held = spark.read.schema(tagged.schema).parquet(f"{paths.parsed}/batch_id={int(batch_id)}")
+        accepted = held.where(F.col(parsing.ACCEPTED))
+        write_batch(status_counts(accepted, by=count_by), paths.status_counts, batch_id)
+        if arrival_col:
+            write_batch(window_partials(accepted, arrival_col, POLL_SECONDS, ["response_code"]),
+                        paths.window_counts, batch_id)
+        rejected = held.where(~F.col(parsing.ACCEPTED)).select(*keep, text_col)
+        write_batch(rejected, paths.rejects, batch_id)
+        scored = det.score(accepted.drop(parsing.ACCEPTED, text_col), detector)
+        flagged = det.anomalies(scored, threshold).select(
+            *keys, "score", "response_code", "endpoint", "method", "ip_address",
+            "event_ts", *([arrival_col] if arrival_col else []))
+        write_batch(flagged, paths.anomalies, batch_id)
+        written = spark.read.schema(flagged.schema).parquet(f"{paths.anomalies}/batch_id={int(batch_id)}")
+        if arrival_col:
+            clock = F.col(arrival_col)
+            write_batch(written.groupBy(F.window(arrival_col, f"{POLL_SECONDS} seconds").start
+                                        .alias("window_start"))
+                               .agg(F.count(F.lit(1)).alias("n"), F.max("score").alias("max_score")),
+                        paths.anomaly_windows, batch_id)
+        else:
+            clock = F.current_timestamp()
+        lines = written.select(alert_line(clock, F.col("score"), F.col("response_code"),
+                                          F.col("endpoint"), F.col("method")).alias("line"))
+        write_text_lines(lines, "line", f"{paths.alerts}/batch_id={int(batch_id)}")
     return process
 
 
