@@ -59,3 +59,23 @@ def test_stream_picks_up_new_files_only(spark, scratch):
     assert sorted((os.path.basename(r.file_path), r.line_no) for r in back.collect()) == [
         ("app-1.log", 0), ("app-1.log", 1), ("app-2.log", 0)]
     assert back.where(F.col("kind") == "application").count() == 3
+
+
+def test_text_logs_to_status_counts(spark, sf001, scratch):
+    from logsieve.operators import parsing
+    from logsieve.operators.counts import status_counts
+    from logsieve.plans import parsing as plans
+    folder = os.path.join(scratch, "weblogs")
+    os.makedirs(folder)
+    table = spark.read.parquet(f"{sf001}/access_lines.parquet").orderBy("file_path", "line_no", "line_id")
+    by_file = {}
+    for r in table.collect():
+        by_file.setdefault(r.file_path, []).append(r.value)
+    clean = {f: lines for f, lines in by_file.items() if not any("\n" in v for v in lines)}
+    for i, (f, lines) in enumerate(sorted(clean.items())):
+        _write(folder, f"access-{i:03d}.log", lines)
+    parsed = parsing.parse_access_logs(files.read_lines(spark, folder, "*.log"))
+    got = sorted(map(tuple, status_counts(parsed).collect()))
+    want_rows = plans.parsed_access_lines(spark, sf001).where(F.col("file_path").isin(list(clean)))
+    want = sorted(map(tuple, status_counts(want_rows).collect()))
+    assert got == want and got
