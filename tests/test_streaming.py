@@ -196,3 +196,11 @@ def test_packed_polls_stream_equals_batch(spark, sf001, scratch, tmp_path_factor
     got = jobs.packed_polls(spark, root, cap=3).select("window_start", "n", "payload").collect()
     want = retrieval_plans.pack_messages(spark, sf001, n=3).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_preview_sink_prints_each_batch(spark, access_folder, scratch):
+    parsed = parsing.parse_access_logs(_stream(spark, access_folder, ACCESS_LINES))
+    query = monitor.preview_sink(parsed.select("line_id", "response_code"), n=3,
+                                 trigger={"availableNow": True}, checkpoint=f"{scratch}/ck")
+    run_to_end(query)
+    assert sum(p["numInputRows"] for p in query.recentProgress) > 0
