@@ -166,3 +166,9 @@ def test_parse_once_then_report(spark, sf001, scratch):
     plan = records.where(F.col("ingest_date") == day)._jdf.queryExecution().executedPlan().toString()
     filters = plan[plan.index("PartitionFilters: ["):]
     assert "(ingest_date" in filters[:filters.index("]")]
+
+
+def test_recommended_settings_apply(spark):
+    from logsieve.session import RECOMMENDED_CONF, apply_recommended_conf
+    apply_recommended_conf(spark)
+    assert all(spark.conf.get(k) == v for k, v in RECOMMENDED_CONF.items())

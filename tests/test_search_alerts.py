@@ -70,3 +70,9 @@ def test_alerts_for_detected_anomalies_read_back_exactly(spark, sf001):
     times = {r.line_id: r.log_ts for r in back.collect()}
     for r in flagged.collect():
         assert times[r.line_id] == r.ingested_ts.replace(microsecond=r.ingested_ts.microsecond // 1000 * 1000)
+
+
+def test_hits_as_messages(spark):
+    messages = search.to_messages(search.explode_hits(_decoded(spark))).collect()
+    assert sorted((m.message or "", m.date or "") for m in messages) == sorted(
+        [("café", "2025-03-05T08:00:00Z"), ("", "2025-03-05T08:00:02Z"), ("café", "")])
