@@ -172,3 +172,11 @@ def test_recommended_settings_apply(spark):
     from logsieve.session import RECOMMENDED_CONF, apply_recommended_conf
     apply_recommended_conf(spark)
     assert all(spark.conf.get(k) == v for k, v in RECOMMENDED_CONF.items())
+
+
+def test_work_folders_live_under_the_checkpoint_dir(spark):
+    from logsieve.session import checkpoint_root, new_work_dir
+    root = checkpoint_root(spark)
+    assert root == spark.sparkContext.getCheckpointDir()
+    a, b = new_work_dir(spark, "job"), new_work_dir(spark, "job")
+    assert a != b and a.startswith(root.rstrip("/")) and b.startswith(root.rstrip("/"))
