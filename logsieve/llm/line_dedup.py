@@ -56,7 +56,9 @@ def running_xor(values: Column) -> Column:
     blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / BLOCK).cast("int")),
                          lambda b: F.aggregate(F.slice(values, b * BLOCK + 1, BLOCK), start, step))
     before = F.aggregate(blocks, start, lambda done, b: step(done, F.element_at(b, -1)))
-    inner = F.transform(blocks, lambda b, i: F.transform(F.slice(b, 1, F.size(b) - 1), lambda x: x.bitwiseXOR(F.get(before, i))))
+    # A block's last entry is the next one's first, so all but the very last entries are cut.
+    inner = F.zip_with(F.slice(before, 1, F.size(before) - 1), blocks, lambda total, b: F.transform(
+        F.slice(b, 1, F.size(b) - 1), lambda x: x.bitwiseXOR(total)))
     return F.array_append(F.flatten(inner), F.element_at(before, -1))
 
 
@@ -64,15 +66,15 @@ def variants(found: DataFrame) -> DataFrame:
     """Rows (first, key, slot): a hash of each line (slot -1), and of the line without the word at each slot.
 
     A line's hash combines hashes of its words with their places, so the words behind a gap count with
-    their place less one.
+    their place less one. The functions inside refer to array elements only: Spark would work out any other
+    expression again for every element.
     """
-    placed = found.withColumns({
-        "here": F.transform("words", lambda w, i: F.xxhash64(w, i)),
-        "moved": F.transform("words", lambda w, i: F.xxhash64(w, i - 1))})
-    summed = placed.withColumns({"left": running_xor(F.col("here")), "right": running_xor(F.col("moved"))})
-    behind = F.element_at("right", -1)
-    without = F.transform("moved", lambda _, i: F.get(F.col("left"), i).bitwiseXOR(behind).bitwiseXOR(F.get(F.col("right"), i + 1)))
-    keys = F.array_append(without, F.element_at("left", -1))
+    summed = found.select("first", "n_words",
+                          running_xor(F.transform("words", lambda w, i: F.xxhash64(w, i))).alias("ahead"),
+                          running_xor(F.reverse(F.transform("words", lambda w, i: F.xxhash64(w, i - 1)))).alias("behind"))
+    without = F.zip_with(F.slice("ahead", 1, F.col("n_words")), F.reverse(F.slice("behind", 1, F.col("n_words"))),
+                         lambda x, y: x.bitwiseXOR(y))
+    keys = F.array_append(without, F.element_at("ahead", -1))
     return summed.select("first", "n_words", F.posexplode(keys).alias("slot", "key")).select(
         "first", "key", F.when(F.col("slot") < F.col("n_words"), F.col("slot")).otherwise(-1).alias("slot"))
 
