@@ -46,32 +46,35 @@ def halves(words: Column) -> Column:
     return F.array_distinct(F.concat(both_ends(half), both_ends(half - 1)))
 
 
-def running_xor(values: Column) -> Column:
-    """For each place of an array the combination of all values before it, and a last entry for all of them."""
+def with_running_xor(df: DataFrame, values: str, name: str) -> DataFrame:
+    """Adds for each place of an array the combination of all values before it, and a last entry for all of them.
+
+    Blocks first, then what lies before each block. Every step is a column of its own, so it is worked out once.
+    """
 
     def step(done: Column, x: Column) -> Column:
         return F.array_append(done, F.element_at(done, -1).bitwiseXOR(x))
 
     start = F.array(F.lit(0).cast("bigint"))
-    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / BLOCK).cast("int")),
-                         lambda b: F.aggregate(F.slice(values, b * BLOCK + 1, BLOCK), start, step))
-    before = F.aggregate(blocks, start, lambda done, b: step(done, F.element_at(b, -1)))
+    n_blocks = F.ceil(F.size(values) / BLOCK).cast("int")
+    blocks = F.transform(F.sequence(F.lit(0), n_blocks - 1), lambda b: F.aggregate(F.slice(values, b * BLOCK + 1, BLOCK), start, step))
+    before = F.aggregate("blocks", start, lambda done, b: step(done, F.element_at(b, -1)))
     # A block's last entry is the next one's first, so all but the very last entries are cut.
-    inner = F.zip_with(F.slice(before, 1, F.size(before) - 1), blocks, lambda total, b: F.transform(
+    inner = F.zip_with(F.slice("before", 1, F.size("before") - 1), "blocks", lambda total, b: F.transform(
         F.slice(b, 1, F.size(b) - 1), lambda x: x.bitwiseXOR(total)))
-    return F.array_append(F.flatten(inner), F.element_at(before, -1))
+    return (df.withColumn("blocks", blocks).withColumn("before", before)
+            .withColumn(name, F.array_append(F.flatten(inner), F.element_at("before", -1))).drop("blocks", "before"))
 
 
 def variants(found: DataFrame) -> DataFrame:
     """Rows (first, key, slot): a hash of each line (slot -1), and of the line without the word at each slot.
 
     A line's hash combines hashes of its words with their places, so the words behind a gap count with
-    their place less one. The functions inside refer to array elements only: Spark would work out any other
-    expression again for every element.
+    their place less one.
     """
-    summed = found.select("first", "n_words",
-                          running_xor(F.transform("words", lambda w, i: F.xxhash64(w, i))).alias("ahead"),
-                          running_xor(F.reverse(F.transform("words", lambda w, i: F.xxhash64(w, i - 1)))).alias("behind"))
+    placed = found.select("first", "n_words", F.transform("words", lambda w, i: F.xxhash64(w, i)).alias("here"),
+                          F.reverse(F.transform("words", lambda w, i: F.xxhash64(w, i - 1))).alias("moved"))
+    summed = with_running_xor(with_running_xor(placed, "here", "ahead"), "moved", "behind")
     without = F.zip_with(F.slice("ahead", 1, F.col("n_words")), F.reverse(F.slice("behind", 1, F.col("n_words"))),
                          lambda x, y: x.bitwiseXOR(y))
     keys = F.array_append(without, F.element_at("ahead", -1))
@@ -89,9 +92,9 @@ def repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     Earlier means a smaller doc_id, then a smaller position. A line within the edit bound
     of any earlier line goes with all its copies; of other equal lines the first stays.
     """
-    n_words = F.regexp_count("line", F.lit(WORD))
-    every = saved(with_line_id(lines(docs).where(n_words >= min_words)).select(
-        "doc_id", "pos", "id", halves(line_words(F.col("line"))).alias("halves")), "lines")
+    found = with_line_id(lines(docs)).select("doc_id", "pos", "id", line_words(F.col("line")).alias("words"))
+    every = saved(found.select("doc_id", "pos", "id", F.when(F.size("words") >= min_words, halves(F.col("words"))).alias("halves")), "lines")
+    every = every.where("halves is not null")
     distinct = saved(every.groupBy("id").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count("*").alias("n"),
                                              F.first("halves").alias("halves")), "distinct-lines")
 
@@ -103,7 +106,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
                   .select(F.struct("doc_id", "pos").alias("first"), line_words(F.get("lines", F.col("pos"))).alias("words"))
                   .withColumn("n_words", F.size("words")), "suspects")
 
-    keyed = variants(words)
+    keyed = saved(variants(words), "variants")
     earliest = keyed.groupBy("key").agg(F.min(F.struct("first", "slot")).alias("early"), F.count("*").alias("n")).where("n > 1")
     pairs = (keyed.join(earliest, "key").where(F.col("early.first") < F.col("first"))
              .groupBy("first", F.col("early.first").alias("other")).agg(F.min(F.struct("slot", F.col("early.slot").alias("other"))).alias("slots")))
@@ -119,14 +122,14 @@ def repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
 def without_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     """``docs`` with the remaining text, n_lines and n_removed. Null texts stay null and count no line. Ids must be unique."""
     gone = repeated_lines(docs, min_words).groupBy(F.col("doc_id").alias("gone_id")).agg(F.collect_list("pos").alias("gone"))
-    found = F.split("text", "\n")
-    rest = F.array_except(F.sequence(F.lit(0), F.size(found) - 1), F.col("gone"))
-    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform(rest, lambda i: F.get(found, i)), "\n"))
-    n_removed = F.coalesce(F.size("gone"), F.lit(0))
-    return (docs.join(gone, F.col("doc_id") == F.col("gone_id"), "left")
-            .select(*[c for c in docs.columns if c != "text"], text.alias("text"),
-                    F.coalesce(F.size(found), F.lit(0)).alias("n_lines"),
-                    F.when(F.col("gone").isNull(), 0).otherwise(n_removed).alias("n_removed")))
+    cut = docs.join(gone, F.col("doc_id") == F.col("gone_id"), "left").withColumn("found_lines", F.split("text", "\n"))
+    # References inside the function are to columns, which are worked out once and not for every line.
+    rest = F.transform(F.array_except(F.sequence(F.lit(0), F.size("found_lines") - 1), F.col("gone")),
+                       lambda i: F.get("found_lines", i))
+    return cut.select(*[c for c in docs.columns if c != "text"],
+                      F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")).alias("text"),
+                      F.when(F.col("text").isNull(), 0).otherwise(F.size("found_lines")).alias("n_lines"),
+                      F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("n_removed"))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
