@@ -78,6 +78,7 @@ def fit_detector(train: DataFrame, k: int = 2, seed: int = 1, normalize: bool =
     """
     level = train.storageLevel
     owned = not (level.useMemory or level.useDisk)
+    train = train.select("response_code", "endpoint", "method")
     rows_in = train.persist(StorageLevel.MEMORY_AND_DISK) if owned else train
     try:
         model = feat.fit_features(rows_in, normalize=normalize)

@@ -56,24 +56,19 @@ def merge_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         application_entries(read_table(spark, data_dir, "app_log_lines"))).select(*ENTRY_COLUMNS)
 
 
-def routed_entries(access_lines: DataFrame, app_lines: DataFrame) -> DataFrame:
-    """Access and folded application entries, each (file, line) once, routed."""
-    access = access_entries(access_lines).dropDuplicates(["file_path", "line_no"])
-    merged = ingest.merge_sources(access, application_entries(app_lines))
-    return store.with_ingest_date(ingest.route_by_type(merged))
-
-
-def ship_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def ship_logs(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Ship access and application entries into the routed store; the store read back.
 
-    Entries are keyed by (file, first line): a re-run merges into the store
-    without adding copies.
+    Entries are keyed by (file, first line). Given the ``path`` of an earlier run, new
+    access lines are added, and application files are folded anew, since an entry may have gained lines.
     """
-    path = f"{new_work_dir(spark, 'store')}/entries"
-    entries = routed_entries(read_table(spark, data_dir, "access_lines"),
-                             read_table(spark, data_dir, "app_log_lines"))
-    store.upsert_routed(entries, path, ["file_path", "line_no"])
-    return store.read_store(spark, path, store.store_schema(entries)).select(*ENTRY_COLUMNS, "destination")
+    path = path or f"{new_work_dir(spark, 'store')}/entries"
+    access, application = (store.with_ingest_date(ingest.route_by_type(entries)) for entries in (
+        access_entries(read_table(spark, data_dir, "access_lines")),
+        application_entries(read_table(spark, data_dir, "app_log_lines"))))
+    store.upsert_routed(access, path, ["file_path", "line_no"])
+    store.replace_routed(application.select(*access.columns), path, ["file_path"], new_work_dir(spark, "staging"))
+    return store.read_entries(spark, path)
 
 
 def routed_docs(spark: SparkSession, data_dir: str) -> DataFrame:

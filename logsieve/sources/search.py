@@ -37,12 +37,17 @@ def decode_response(body: Column) -> Column:
 
 
 def with_decoded(df: DataFrame, body_col: str = "body") -> DataFrame:
-    """Adds ``decoded`` and ``status``: 'failed' (null body), 'invalid' or 'ok'."""
+    """Adds ``decoded`` and ``status``: 'failed' (null body), 'invalid' or 'ok'.
+
+    A body is valid if it is one JSON value and nothing else, whatever its shape. Parsed alone, text behind
+    the value would pass; inside an array it doesn't.
+    """
     decoded = decode_response(F.col(body_col))
     rows = df.withColumn("decoded", decoded)
+    alone = F.from_json(F.concat(F.lit("["), F.col(body_col), F.lit("]")), "array<variant>")
+    valid = F.try_parse_json(body_col).isNotNull() & (F.size(alone) == 1)
     status = (F.when(F.col(body_col).isNull(), F.lit("failed"))
-               .when(F.col("decoded").isNull() | F.col(f"decoded.{CORRUPT}").isNotNull(), F.lit("invalid"))
-               .otherwise(F.lit("ok")))
+               .when(F.coalesce(valid, F.lit(False)), F.lit("ok")).otherwise(F.lit("invalid")))
     return rows.withColumn("status", status)
 
 

@@ -76,3 +76,11 @@ def test_hits_as_messages(spark):
     messages = search.to_messages(search.explode_hits(_decoded(spark))).collect()
     assert sorted((m.message or "", m.date or "") for m in messages) == sorted(
         [("café", "2025-03-05T08:00:00Z"), ("", "2025-03-05T08:00:02Z"), ("café", "")])
+
+
+def test_validity_is_judged_by_the_json_alone(spark):
+    # Made-up bodies: valid JSON of another shape, and text that only looks valid.
+    valid = ["[]", "{}", '{"hits": {"total": 3, "hits": []}}']
+    invalid = ['{"hits": {}} x', "{'hits': {}}", '{"hits": {', "", '{"a": NaN}', "{}, {}"]
+    rows = search.with_decoded(spark.createDataFrame([(b,) for b in valid + invalid], "body string"))
+    assert {r.body: r.status for r in rows.collect()} == dict.fromkeys(valid, "ok") | dict.fromkeys(invalid, "invalid")

@@ -52,11 +52,31 @@ def test_replace_drops_superseded_entries(spark, scratch):
     path = f"{scratch}/entries"
     store.replace_routed(_routed(first), path, ["file_path"], f"{scratch}/s1")
     store.replace_routed(_routed(second), path, ["file_path"], f"{scratch}/s2")
-    back = store.read_store(spark, path, store.store_schema(_routed(first)))
+    back = store.read_entries(spark, path)
     assert sorted((r.file_path, r.line_no) for r in back.collect()) == [("f", 4), ("g", 0)]
 
 
-def test_ship_logs_rerun_adds_nothing(spark, sf001):
-    once = shipping.ship_logs(spark, sf001)
-    keys = once.select("file_path", "line_no")
-    assert keys.count() == keys.distinct().count()
+def test_replace_leaves_nothing_in_an_emptied_partition(spark, scratch):
+    # Made-up: the only row of its day turns out to continue an entry of the day before.
+    schema = "file_path string, line_no long, message string, ingested_ts timestamp, log_type string"
+    path = f"{scratch}/entries"
+    for i, (line, at) in enumerate([(5, T0), (4, T0 - dt.timedelta(days=1))]):
+        rows = spark.createDataFrame([("f", line, "text", at, "application_log")], schema)
+        store.replace_routed(_routed(rows), path, ["file_path"], f"{scratch}/s{i}")
+    assert [(r.file_path, r.line_no) for r in store.read_entries(spark, path).collect()] == [("f", 4)]
+
+
+def test_ship_logs_again_into_the_same_store(spark, sf001, scratch):
+    def rows(df):
+        return sorted(map(str, df.collect()))
+
+    # The first run sees an application log that lacks its later lines.
+    early = f"{scratch}/early"
+    for name in ("access_lines", "app_log_lines"):
+        lines = spark.read.parquet(f"{sf001}/{name}.parquet")
+        lines.where("line_no % 50 < 25 or line_no < 100" if name == "access_lines" else "line_no < 41").write.parquet(f"{early}/{name}.parquet")
+    path = f"{scratch}/entries"
+    shipping.ship_logs(spark, early, path)
+    for _ in range(2):
+        again = shipping.ship_logs(spark, sf001, path)
+        assert rows(again) == rows(shipping.ship_logs(spark, sf001))

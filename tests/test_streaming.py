@@ -3,15 +3,18 @@ and a restart from the same checkpoint adds nothing."""
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from logsieve.operators import ingest, parsing
 from logsieve.operators.counts import status_counts
-from logsieve.plans import detection, shipping
+from logsieve.plans import detection, monitoring, shipping
 from logsieve.schemas import ACCESS_LINES, APP_LOG_LINES, SHIPPED_DOCS
 from logsieve.sources import store
 from logsieve.sources.tables import stream_parquet
@@ -103,6 +106,12 @@ def test_feed_publishes_each_document_once(spark, sf001, scratch, tmp_path_facto
     root = f"{scratch}/feed"
     for _ in range(2):
         run_to_end(jobs.message_feed_stream(_stream(spark, folder, SHIPPED_DOCS), root))
+    for batch in glob.glob(f"{root}/feed/batch_id=*"):
+        lines = [line for part in sorted(glob.glob(f"{batch}/part-*")) for line in open(part, newline="\n").read().split("\n")[:-1]]
+        ids = spark.read.parquet(f"{root}/published").where(f"batch_id = {batch.rpartition('=')[2]}").select("doc_id")
+        ordered = (spark.read.parquet(f"{sf001}/shipped_docs.parquet").dropDuplicates(["doc_id"]).join(ids, "doc_id")
+                   .orderBy("ingested_ts", "doc_id").collect())
+        assert "\n".join(lines) == "\n".join(r.message for r in ordered)
     got = sorted(r.message for r in jobs.read_feed(spark, root).collect())
     docs = spark.read.parquet(f"{sf001}/shipped_docs.parquet").where(
         "log_type = 'access_log' AND message IS NOT NULL").dropDuplicates(["doc_id"])
@@ -168,14 +177,12 @@ def test_watermarked_window_counts_emit_closed_windows_once(spark, sf001, access
     assert {tuple(r) for r in got.collect()} <= want
 
 
-def test_arrival_windows_finalised_once(spark, sf001, access_folder, scratch):
+def test_arrival_windows_count_every_row_in_any_order(spark, sf001, scratch, tmp_path_factory):
+    # Sorted by text, so rows reach the stream in no order of time.
+    folder = _split_files(f"{sf001}/access_lines.parquet", str(tmp_path_factory.mktemp("aw") / "in"), "value", parts=6)
     root = f"{scratch}/arrival"
     for _ in range(2):
-        run_to_end(jobs.status_counts_stream(_stream(spark, access_folder, ACCESS_LINES), root,
-                                             "ingested_ts", grace_seconds=60))
-    finals = spark.read.parquet(f"{root}/final")
-    assert finals.count() > 0
-    assert finals.count() == finals.select("window_start", "response_code").distinct().count()
+        run_to_end(jobs.status_counts_stream(_stream(spark, folder, ACCESS_LINES), root, "ingested_ts"))
     got = jobs.window_status_counts(spark, root)
     accepted = parsing.parse_access_logs(spark.read.parquet(f"{sf001}/access_lines.parquet"))
     want = (accepted.groupBy(F.window("ingested_ts", "10 seconds").start.alias("window_start"), "response_code")
@@ -183,21 +190,33 @@ def test_arrival_windows_finalised_once(spark, sf001, access_folder, scratch):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_packed_polls_stream_equals_batch(spark, sf001, scratch, tmp_path_factory):
+def test_packed_polls_stream_equals_batch_in_any_order(spark, sf001, scratch, tmp_path_factory):
     from logsieve.plans import retrieval as retrieval_plans
     folder = _split_files(f"{sf001}/shipped_docs.parquet", str(tmp_path_factory.mktemp("pp") / "in"),
-                          "ingested_ts", parts=5)
+                          "message", parts=5)
     root = f"{scratch}/polls"
     for _ in range(2):
-        run_to_end(jobs.packed_polls_stream(_stream(spark, folder, SHIPPED_DOCS), root, cap=3, grace_seconds=60))
-    written = spark.read.parquet(f"{root}/payloads")
-    assert written.count() > 0
-    assert written.count() == written.select("window_start").distinct().count()
-    got = jobs.packed_polls(spark, root, cap=3).select("window_start", "n", "payload").collect()
+        run_to_end(jobs.packed_polls_stream(_stream(spark, folder, SHIPPED_DOCS), root, cap=3))
+    got = jobs.packed_polls(spark, root).collect()
     want = retrieval_plans.pack_messages(spark, sf001, n=3).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
 
 
+def test_ingest_resumes_where_it_stopped(spark, scratch):
+    # Made-up log lines; the second run finds one more file.
+    access, application = f"{scratch}/data/access_lines.parquet", f"{scratch}/data/app_log_lines.parquet"
+    os.makedirs(access), os.makedirs(application)
+    at = dt.datetime(2025, 3, 5, tzinfo=dt.timezone.utc)
+    pq.write_table(pa.table({"line_id": [1], "file_path": ["a"], "line_no": [0], "ingested_ts": [at], "value": ["x"]}), f"{access}/0.parquet")
+    pq.write_table(pa.table({"file_path": ["p"], "line_no": [0], "ingested_ts": [at], "value": ["y"]}), f"{application}/0.parquet")
+    for more in (1, 2):
+        rows = monitoring.ingest_files(spark, f"{scratch}/data", f"{scratch}/root").collect()
+        assert len(rows) == 1 + more
+        pq.write_table(pa.table({"line_id": [2], "file_path": ["b"], "line_no": [0], "ingested_ts": [at], "value": ["z"]}), f"{access}/1.parquet")
+    offsets = os.listdir(f"{scratch}/root/_checkpoint_access/offsets")
+    assert len([o for o in offsets if o.isdigit()]) == 2
+
+
 def test_preview_sink_prints_each_batch(spark, access_folder, scratch):
     parsed = parsing.parse_access_logs(_stream(spark, access_folder, ACCESS_LINES))
     query = monitor.preview_sink(parsed.select("line_id", "response_code"), n=3,
