@@ -14,19 +14,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.llm.common import WORD, read, saved
+from logsieve.llm.common import read, saved
 
 #: Words per block of a running combination; it keeps the work on very long lines in proportion to their length.
 BLOCK = 256
 
 
+def text_lines(text: Column) -> Column:
+    """The lines of a text, with a plain space for every character that separates words."""
+    for blank in "\t\v\f\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.split(text, "\n")
+
+
 def line_words(line: Column) -> Column:
-    return F.regexp_extract_all(line, F.lit(f"({WORD})"), F.lit(1))
+    # Splitting at one plain character takes no regular expression.
+    return F.array_remove(F.split(line, " "), "")
 
 
 def lines(docs: DataFrame) -> DataFrame:
     """doc_id, pos (from 0) and line for every line of every text."""
-    return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
+    return docs.select("doc_id", F.posexplode(text_lines(F.col("text"))).alias("pos", "line"))
 
 
 def with_line_id(df: DataFrame) -> DataFrame:
@@ -101,7 +109,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     half = distinct.select("first", F.explode("halves").alias("half"))
     shared = half.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
     suspects = half.join(shared, "half", "left_semi").groupBy("first.doc_id").agg(F.collect_set("first.pos").alias("places"))
-    texts = docs.select("doc_id", F.split("text", "\n").alias("lines")).join(suspects, "doc_id")
+    texts = docs.select("doc_id", text_lines(F.col("text")).alias("lines")).join(suspects, "doc_id")
     words = saved(texts.select("doc_id", "lines", F.explode("places").alias("pos"))
                   .select(F.struct("doc_id", "pos").alias("first"), line_words(F.get("lines", F.col("pos"))).alias("words"))
                   .withColumn("n_words", F.size("words")), "suspects")
