@@ -9,35 +9,34 @@ a row is an anomaly when that rounded score exceeds the threshold (100).
 Scoring uses the one-hot structure instead of dense vectors. For a centre
 ``c`` and a row with status ``s`` and active one-hot slots ``A``::
 
-    |x - c|^2 = (s - c_0)^2 + sum_{j >= 1} c_j^2 + sum_{a in A} (1 - 2 c_a)
+    |x - c|^2 = (v s - c_0)^2 + sum_{j >= 1} c_j^2 + sum_{a in A} v (v - 2 c_a)
 
-The middle term is a constant per centre and each row has at most one active
-slot per category, so the cost per row is constant whatever the vocabulary.
+where ``v`` is 1, or one over the row's L1 norm if features are normalised. The
+middle term is a constant per centre and each row has at most one active slot
+per category, so the cost per row is constant whatever the vocabulary.
 
-While the model is small (``LITERAL_SLOTS`` slots or fewer) the per-slot
-terms ride in the plan as literal arrays indexed by the encoder's category
-index: built-in arithmetic inside whole-stage code generation, no shuffle. A
-wider model (endpoints with query strings can make the vocabulary huge) is
-scored by joining each category with a table of per-label terms instead, so
-nothing whose size grows with the vocabulary is shipped to every task.
+The values ``c_a`` are small tables of training labels, one per category, made
+once per detector and joined by label. Spark knows their size: it broadcasts
+those that fit its threshold and shuffles for wider ones.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.operators import features as feat
 
 THRESHOLD = 100.0
-LITERAL_SLOTS = 100_000
 FEATURE_MODEL_DIR = "features"
 CLUSTER_MODEL_DIR = "kmeans"
 
@@ -64,14 +63,40 @@ class Detector:
         raw = self.kmeans.clusterCenters()
         return [[float(v) for v in raw[i]] for i in self.order]
 
+    @cached_property
+    def constants(self) -> list[tuple[float, float]]:
+        """Per centre its status coordinate and the sum of its other squared coordinates."""
+        return [(c[0], float(sum(v * v for v in c[1:]))) for c in self.centers()]
+
+    @cached_property
+    def slot_tables(self) -> dict[str, DataFrame]:
+        """Per category a table of its training labels with each centre's value in their slot."""
+        offsets, _ = feat.slot_offsets(self.features)
+        centers, tables = np.array(self.centers()), {}
+        for name, labels in feat.vocabularies(self.features).items():
+            values = centers[:, offsets[name]:offsets[name] + len(labels)]
+            columns = {_label(name): pa.array(labels, pa.string())} | {
+                _slot(name, k): pa.array(v) for k, v in enumerate(values)}
+            tables[name] = SparkSession.active().createDataFrame(pa.table(columns))
+        return tables
+
+
+def _label(name: str) -> str:
+    return f"__{name}_label"
+
+
+def _slot(name: str, k: int) -> str:
+    return f"__{name}_slot{k}"
+
 
 def fit_detector(train: DataFrame, k: int = 2, seed: int = 1, normalize: bool = False,
-                 max_iter: int = 100, tol: float = 0.0) -> Detector:
+                 max_iter: int = 100, tol: float = 1e-12) -> Detector:
     """Fit the feature model and k-means on parsed training rows.
 
-    With ``tol=0`` k-means iterates until no centre moves, that is until the
-    assignment is stable: every row is in its nearest centre's cluster and
-    every centre is the mean of its rows (within ``max_iter`` iterations).
+    k-means iterates until no centre moves by more than ``tol``, which only
+    allows for rounding. So the assignment is stable: every row is in its nearest
+    centre's cluster and every centre is the mean of its rows. If that takes
+    ``max_iter`` iterations or more, a RuntimeError says so.
 
     The rows are held (memory, spilling to disk) while the encoder and k-means
     pass over them, so the input is read and parsed once.
@@ -88,6 +113,8 @@ def fit_detector(train: DataFrame, k: int = 2, seed: int = 1, normalize: bool =
     finally:
         if owned:
             rows_in.unpersist()
+    if kmeans.summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means hasn't settled within {max_iter} iterations; allow more with max_iter")
     return Detector(model, kmeans)
 
 
@@ -103,73 +130,35 @@ def load_detector(path: str) -> Detector:
                     KMeansModel.load(f"{path}/{CLUSTER_MODEL_DIR}"))
 
 
-def _sq_distance_one_hot(detector: Detector, center: list[float]) -> Column:
-    offsets, _ = feat.slot_offsets(detector.features)
-    vocab = feat.vocabularies(detector.features)
-    total = (F.col(feat.NUMERIC).cast("double") - F.lit(center[0])) ** 2
-    total = total + F.lit(float(sum(v * v for v in center[1:])))
-    for name, first in offsets.items():
-        terms = [1.0 - 2.0 * center[first + i] for i in range(len(vocab[name]))]
-        idx = F.col(feat.index_col(name)).cast("int")
-        total = total + F.coalesce(F.get(F.array(*[F.lit(t) for t in terms]), idx), F.lit(0.0))
-    return total
-
-
-def _sq_distance_dense(center: list[float]) -> Column:
-    diffs = F.zip_with(vector_to_array(F.col(feat.NORM_FEATURES)),
-                       F.array(*[F.lit(v) for v in center]), lambda x, c: (x - c) * (x - c))
-    return F.aggregate(diffs, F.lit(0.0), lambda acc, d: acc + d)
-
-
 def rounded_score(sq_distance: Column) -> Column:
     """Euclidean distance rounded half to even (100.5 -> 100, 101.5 -> 102)."""
     return F.bround(F.sqrt(sq_distance), 0).cast("long")
 
 
-def _label_terms(detector: Detector, name: str, first: int) -> DataFrame:
-    """Per training label of one category: ``1 - 2 c_k[slot]`` for every centre k."""
-    from pyspark.sql import SparkSession
-    spark = SparkSession.active()
-    centers = detector.centers()
-    labels = feat.vocabularies(detector.features)[name]
-    rows = [(label, *[1.0 - 2.0 * c[first + i] for c in centers]) for i, label in enumerate(labels)]
-    cols = ", ".join(f"__t{k} double" for k in range(len(centers)))
-    return spark.createDataFrame(rows, f"__label string, {cols}")
-
-
-def _wide_distances(df: DataFrame, detector: Detector) -> tuple[DataFrame, list[Column]]:
-    offsets, _ = feat.slot_offsets(detector.features)
-    centers = detector.centers()
-    rows = df
-    sums = [(F.col(feat.NUMERIC).cast("double") - F.lit(c[0])) ** 2 + F.lit(float(sum(v * v for v in c[1:])))
-            for c in centers]
-    for name, first in offsets.items():
-        terms = _label_terms(detector, name, first)
-        renamed = terms.select(F.col("__label").alias(f"__{name}_label"),
-                               *[F.col(f"__t{k}").alias(f"__{name}_t{k}") for k in range(len(centers))])
-        rows = rows.join(renamed, rows[name] == renamed[f"__{name}_label"], "left")
-        sums = [acc + F.coalesce(F.col(f"__{name}_t{k}"), F.lit(0.0)) for k, acc in enumerate(sums)]
-    return rows, sums
-
-
-def score(df: DataFrame, detector: Detector, keep_features: bool = False,
-          literal_slots: int = LITERAL_SLOTS) -> DataFrame:
+def _distances(detector: Detector) -> list[Column]:
+    """Squared distance to each centre, for rows joined with the detector's slot tables."""
+    status = F.col(feat.NUMERIC).cast("double")
+    scale = F.lit(1.0)
+    if detector.normalized:
+        norm = F.abs(status) + sum(F.col(_label(name)).isNotNull().cast("int") for name in detector.slot_tables)
+        scale = F.when(norm > 0, 1 / norm).otherwise(1.0)
+    sums = []
+    for k, (code, others) in enumerate(detector.constants):
+        total = (scale * status - code) ** 2 + others
+        for name in detector.slot_tables:
+            total += F.coalesce(scale * (scale - 2 * F.col(_slot(name, k))), F.lit(0.0))
+        sums.append(total)
+    return sums
+
+
+def score(df: DataFrame, detector: Detector, keep_features: bool = False) -> DataFrame:
     """Adds ``cluster`` (nearest centre, ties to the lower number), ``sq_distance``
-    and ``score``. Feature columns added on the way are dropped unless
-    ``keep_features``."""
-    _, n_slots = feat.slot_offsets(detector.features)
-    centers = detector.centers()
-    if detector.normalized or keep_features or n_slots <= literal_slots:
-        rows = feat.featurize(df, detector.features)
-        if keep_features:
-            extra = [c for c in rows.columns if c not in df.columns]
-            df = rows.select(*df.columns, *extra)
-        if detector.normalized:
-            dists = [_sq_distance_dense(c) for c in centers]
-        else:
-            dists = [_sq_distance_one_hot(detector, c) for c in centers]
-    else:
-        rows, dists = _wide_distances(df, detector)
+    and ``score``; with ``keep_features`` also the encoded feature columns."""
+    if keep_features:
+        df = feat.featurize(df, detector.features)
+    rows, dists = df, _distances(detector)
+    for name, table in detector.slot_tables.items():
+        rows = rows.join(table, F.col(name) == F.col(_label(name)), "left")
     tmp = [f"__d{i}" for i in range(len(dists))]
     rows = rows.select(*df.columns, *[d.alias(t) for d, t in zip(dists, tmp)])
     cluster, best = F.lit(0), F.col(tmp[0])

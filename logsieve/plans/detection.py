@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 from logsieve.functions.alerts import alert_line
 from logsieve.operators import detector as det
 from logsieve.operators import features as feat
-from logsieve.plans.parsing import parsed_access_lines, training_entries
+from logsieve.plans.parsing import parsed_access_lines, training_entries, training_rows
 from logsieve.session import new_work_dir
 from logsieve.sources.sinks import write_batch, write_text_lines
 
@@ -32,16 +32,11 @@ def _key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     return spark.sparkContext.applicationId, os.path.abspath(data_dir)
 
 
-def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed training entries (line_id, pos and the access fields)."""
-    return training_entries(spark, data_dir)[0]
-
-
 def fit_and_save(spark: SparkSession, data_dir: str, normalize: bool = False,
                  path: str | None = None) -> tuple[det.Detector, str, DataFrame]:
     """Fit the detector on the training log and save it; returns it, its path
     and the training rows it learnt from."""
-    rows = training_rows(spark, data_dir)
+    rows, _ = training_entries(spark, data_dir)
     model = det.fit_detector(rows, normalize=normalize)
     path = path or new_work_dir(spark, "detector-normalized" if normalize else "detector")
     det.save_detector(model, path)
@@ -113,6 +108,27 @@ def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.category_index(training_rows(spark, data_dir))
 
 
+def training_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each status, endpoint and method occurs in training and in live traffic.
+
+    Training entries count with their repeats, live lines once each. A value
+    with ``n_train = 0`` is one the detector has never seen.
+    """
+    fields = [feat.NUMERIC, *feat.CATEGORICAL]
+    live = _one_per_line(parsed_access_lines(spark, data_dir), ["line_id", *fields])
+    both = (training_rows(spark, data_dir).select(F.lit(1).alias("train"), *fields)
+            .unionByName(live.select(F.lit(0).alias("train"), *fields)))
+    values = F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("label"))
+                                for f in fields]))
+    counted = both.select("train", values).groupBy("feature", "label").agg(
+        F.sum("train").alias("n_train"), F.sum(1 - F.col("train")).alias("n_live"))
+    totals = counted.groupBy("feature").agg(F.sum("n_train").alias("all_train"), F.sum("n_live").alias("all_live"))
+    share = lambda n, total: F.coalesce(F.try_divide(n, total), F.lit(0.0))
+    return counted.join(totals, "feature").select(
+        "feature", "label", "n_train", "n_live",
+        share("n_train", "all_train").alias("train_share"), share("n_live", "all_live").alias("live_share"))
+
+
 def cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every slot of every fitted centre."""
     model = saved_detector(spark, data_dir)

@@ -137,6 +137,12 @@ def training_entries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
                          "line_id", "training-entries")
 
 
+def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed training entries alone, for reports: nothing is written."""
+    pieces = parsing.split_payloads(read_table(spark, data_dir, "train_lines").select("line_id", "value"))
+    return parsing.parse_access_logs(pieces, "entry").select("line_id", "pos", *ACCESS_FIELDS)
+
+
 def parse_training_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed records of the training log; rejected pieces are quarantined."""
     return training_entries(spark, data_dir)[0]

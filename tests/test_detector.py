@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -145,22 +146,48 @@ def test_written_anomalies_replace_on_rerun(spark, sf001, scratch):
 
 def test_scoring_plan_has_no_python(spark, sf001):
     plan = detection.scored_access_lines(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "EvalPython" not in plan and "Exchange" not in plan
+    assert "EvalPython" not in plan and "Exchange hashpartitioning" not in plan
 
 
-def test_wide_model_join_path_matches_literal_path(spark, small_model):
+def test_scores_are_the_same_when_labels_are_too_many_to_broadcast(spark, small_model):
     model, _ = small_model
-    rows = _frame(spark, [_entry(200, "/news", "POST"), _entry(404, "/x"), _entry(302, "/", "PUT"),
-                          _entry(500, "/blog")])
-    narrow = det.score(rows, model).select("line_id", "cluster", "sq_distance", "score").collect()
-    wide_df = det.score(rows, model, literal_slots=0)
-    plan = wide_df._jdf.queryExecution().executedPlan().toString()
-    assert "Join" in plan
-    wide = wide_df.select("line_id", "cluster", "sq_distance", "score").collect()
-    a = {r.line_id: r for r in narrow}
-    for r in wide:
-        assert (r.cluster, r.score) == (a[r.line_id].cluster, a[r.line_id].score)
-        assert math.isclose(r.sq_distance, a[r.line_id].sq_distance, rel_tol=1e-12)
+    rows = _frame(spark, [_entry(200, "/news", "POST"), _entry(404, "/x"), _entry(302, "/", "PUT"), _entry(500, "/blog")])
+    cols = ["line_id", "cluster", "sq_distance", "score"]
+    want = sorted(map(tuple, det.score(rows, model).select(*cols).collect()))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert sorted(map(tuple, det.score(rows, model).select(*cols).collect())) == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_normalized_distances_match_dense_vectors(spark, small_model):
+    _, rows = small_model
+    model = det.fit_detector(rows, normalize=True)
+    centers = np.array(model.centers())
+    seen = _frame(spark, [_entry(200, "/news", "POST"), _entry(404, "/x"), _entry(302, "/", "PUT")])
+    for r in det.score(seen, model, keep_features=True).collect():
+        d = ((r.normFeatures.toArray() - centers) ** 2).sum(axis=1)
+        assert r.cluster == int(d.argmin())
+        assert math.isclose(r.sq_distance, d.min(), rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_fit_reports_centres_that_still_move(small_model):
+    with pytest.raises(RuntimeError, match="settled"):
+        det.fit_detector(small_model[1], max_iter=1)
+
+
+def test_training_drift_counts_each_value(spark, sf001):
+    rows = detection.training_drift(spark, sf001).collect()
+    fields = ["response_code", "endpoint", "method"]
+    train = Counter((f, str(r[f])) for r in detection.training_rows(spark, sf001).collect() for f in fields)
+    lines = {r.line_id: r for r in detection.parsed_access_lines(spark, sf001).collect()}
+    live = Counter((f, str(r[f])) for r in lines.values() for f in fields)
+    assert {(r.feature, r.label): (r.n_train, r.n_live) for r in rows} == {k: (train[k], live[k]) for k in train | live}
+    for f in fields:
+        assert math.isclose(sum(r.live_share for r in rows if r.feature == f), 1.0)
+        assert math.isclose(sum(r.train_share for r in rows if r.feature == f), 1.0)
 
 
 def test_flag_boundary_on_training_log(spark, sf01):
