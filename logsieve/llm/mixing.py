@@ -76,8 +76,9 @@ def cuts(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float =
               .groupBy("r.source", "key", "rest", F.col("before").alias("start")).agg(F.sum("size").alias("words")))
     cut = crossing(inside, "key").select("source", F.col("key").alias("cut_key"),
                                          ((F.col("rest") - F.col("before")) / F.col("words")).alias("cut_share"))
-    return budgets.alias("b").join(cut.alias("r"), of_source, "left").select(
-        "b.*", F.coalesce("cut_key", F.lit(-1)).alias("cut_key"), F.coalesce("cut_share", F.lit(0.0)).alias("cut_share"))
+    # Written, so that Spark knows how small it is and needn't shuffle documents by source to meet it.
+    return saved(budgets.alias("b").join(cut.alias("r"), of_source, "left").select(
+        "b.*", F.coalesce("cut_key", F.lit(-1)).alias("cut_key"), F.coalesce("cut_share", F.lit(0.0)).alias("cut_share")), "cuts")
 
 
 def mix(docs: DataFrame, **how) -> DataFrame:
