@@ -9,6 +9,7 @@ are candidates. Candidates form clusters, and inside clusters links are decided
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -80,23 +81,39 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
         run, "doc_id bigint, n_shingles bigint, set_id bigint, signature binary, keys array<bigint>")
 
 
-def candidates(sets: DataFrame, least: float = 0.3) -> DataFrame:
-    """Edges (a, b) from each document to the first one in each of its buckets.
+def candidates(sets: DataFrame, least: float = 0.3, settled: float = 0.68, rounds: int = 4) -> DataFrame:
+    """Edges (a, b) that connect any two documents that share a bucket and may be near-copies.
 
-    That makes one edge per document and band at most, however large a bucket.
-    Edges whose signatures agree in a share below ``least`` are chance meetings.
+    In each bucket, every document meets the first one. Their signatures disagree in a share of
+    coordinates that is a distance: if a document agrees with the first one in ``settled``, so do its near-copies in ``least``,
+    and the bucket has nothing more to tell about it. The others go on among themselves.
+    What is still there after some rounds stays together, for the exact check to part.
     """
-    keyed = sets.select("doc_id", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    edges = keyed.withColumnRenamed("doc_id", "b").join(shared, "key").where("a < b").select("a", "b").distinct()
 
     @F.pandas_udf("double")
     def agreement(x: pd.Series, y: pd.Series) -> pd.Series:
         return pd.Series([np.mean(np.frombuffer(p, "<u2") == np.frombuffer(q, "<u2")) for p, q in zip(x, y, strict=True)])
 
     signed = sets.select("doc_id", "signature")
-    return (edges.join(signed.toDF("a", "x"), "a").join(signed.toDF("b", "y"), "b")
-            .where(agreement("x", "y") >= least).select("a", "b"))
+    waiting, found = sets.select("doc_id", F.explode("keys").alias("key")), []
+    for _ in range(rounds):
+        met = meetings(waiting)
+        pairs = (met.select("a", "b").distinct().join(signed.toDF("a", "x"), "a").join(signed.toDF("b", "y"), "b")
+                 .select("a", "b", agreement("x", "y").alias("alike")))
+        pairs = saved(pairs, "meetings")
+        found.append(pairs.where(F.col("alike") >= least).select("a", "b"))
+        waiting = saved(met.join(pairs.where(F.col("alike") < settled), ["a", "b"]).select(F.col("b").alias("doc_id"), "key"), "waiting")
+        if waiting.isEmpty():
+            break
+    else:
+        found.append(meetings(waiting).select("a", "b"))
+    return reduce(DataFrame.union, found)
+
+
+def meetings(keyed: DataFrame) -> DataFrame:
+    """(key, a, b): each document b of a bucket (doc_id, key) with the first one, a."""
+    shared = saved(keyed.groupBy("key").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n"), "buckets")
+    return keyed.withColumnRenamed("doc_id", "b").join(shared, "key").where("a < b")
 
 
 class Cluster:
