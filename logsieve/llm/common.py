@@ -32,6 +32,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
     Later steps read the files instead of repeating the work, and a lost
     executor costs a reread. The folder stays until the checkpoint folder is cleared.
+    Aggregates are saved before a join on their keys: Spark splits a hot key only if
+    nothing stands between the shuffle and the join.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, name)

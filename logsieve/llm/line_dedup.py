@@ -107,7 +107,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
                                              F.first("halves").alias("halves")), "distinct-lines")
 
     half = distinct.select("first", F.explode("halves").alias("half"))
-    shared = half.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
+    shared = saved(half.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half"), "shared-halves")
     suspects = half.join(shared, "half", "left_semi").groupBy("first.doc_id").agg(F.collect_set("first.pos").alias("places"))
     texts = docs.select("doc_id", text_lines(F.col("text")).alias("lines")).join(suspects, "doc_id")
     words = saved(texts.select("doc_id", "lines", F.explode("places").alias("pos"))
@@ -115,7 +115,8 @@ def repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
                   .withColumn("n_words", F.size("words")), "suspects")
 
     keyed = saved(variants(words), "variants")
-    earliest = keyed.groupBy("key").agg(F.min(F.struct("first", "slot")).alias("early"), F.count("*").alias("n")).where("n > 1")
+    earliest = saved(keyed.groupBy("key").agg(F.min(F.struct("first", "slot")).alias("early"), F.count("*").alias("n"))
+                     .where("n > 1").drop("n"), "earliest")
     pairs = (keyed.join(earliest, "key").where(F.col("early.first") < F.col("first"))
              .groupBy("first", F.col("early.first").alias("other")).agg(F.min(F.struct("slot", F.col("early.slot").alias("other"))).alias("slots")))
     near = (pairs.join(words.select("first", "words"), "first")
@@ -128,8 +129,11 @@ def repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
-    """``docs`` with the remaining text, n_lines and n_removed. Null texts stay null and count no line. Ids must be unique."""
-    gone = repeated_lines(docs, min_words).groupBy(F.col("doc_id").alias("gone_id")).agg(F.collect_list("pos").alias("gone"))
+    """``docs`` with the remaining text, n_lines and n_removed. Null texts stay null and count no line.
+
+    Only equal rows may share an id; they count as one document and all stay.
+    """
+    gone = repeated_lines(docs, min_words).groupBy(F.col("doc_id").alias("gone_id")).agg(F.collect_set("pos").alias("gone"))
     cut = docs.join(gone, F.col("doc_id") == F.col("gone_id"), "left").withColumn("found_lines", F.split("text", "\n"))
     # References inside the function are to columns, which are worked out once and not for every line.
     rest = F.transform(F.array_except(F.sequence(F.lit(0), F.size("found_lines") - 1), F.col("gone")),

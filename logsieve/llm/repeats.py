@@ -145,7 +145,7 @@ def counted(pieces: DataFrame, units: Units, window: int) -> DataFrame:
     windows = pieces.select("anchor", "setting", "before", "piece").mapInPandas(
         run, "anchor bigint, setting bigint, place int, hash bigint")
     same = ["anchor", "place", "hash"]
-    twice = windows.groupBy(*same).agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    twice = saved(windows.groupBy(*same).agg(F.count("*").alias("n")).where("n > 1").drop("n"), "windows-met-twice")
     return windows.join(twice, same).groupBy("anchor", "setting").agg(
         F.min("place").alias("first"), (F.max("place") + window).alias("last"))
 
@@ -154,15 +154,16 @@ def repeated_spans(docs: DataFrame, units: Units, window: int, size: int, compar
                    block_settings: int = BLOCK_SETTINGS) -> DataFrame:
     """(doc_id, spans): per document the spans (start, end) of units inside windows that also start elsewhere.
 
-    Spans may overlap. Documents without any are left out, as are null and short texts. Ids must be unique.
+    Spans may overlap. Documents without any are left out, as are null and short texts. Only equal rows may
+    share an id, and count as copies of each other. A text without an id counts as a source, but keeps all it has.
     """
     found = saved(occurrences(docs, units, window, size), "anchors")
-    repeated = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    repeated = saved(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "anchors-met-twice")
     found = saved(found.join(repeated, "anchor"), "repeated-anchors")
     settings = found.groupBy("anchor", "setting", "before", "behind").agg(
-        F.min(F.struct("doc_id", "at")).alias("place"), F.count("*").alias("n"))
+        F.max(F.struct("doc_id", "at")).alias("place"), F.count("*").alias("n"))
     settings = saved(settings.select("anchor", "setting", "before", "behind", "place.*", "n"), "settings")
-    several = settings.groupBy("anchor").agg(F.count("*").alias("n_settings")).where("n_settings > 1")
+    several = saved(settings.groupBy("anchor").agg(F.count("*").alias("n_settings")).where("n_settings > 1"), "open-anchors")
     open_ones = settings.drop("n").join(several, "anchor")
     n_blocks = settings.count() // block_settings + 16
     block = F.when(F.col("n_settings") <= 2 * block_settings, F.pmod(F.xxhash64("anchor"), F.lit(n_blocks)).cast("int"))
@@ -204,5 +205,7 @@ def rest(docs: DataFrame, spans: DataFrame, digest: Callable[[str, Sequence | No
         changed = saved(texts.join(spans.where("size(spans) > 0"), "doc_id").mapInPandas(run, full), "changed")
     every = texts.mapInPandas(run, full)
     names = [c for c in every.columns if c != "doc_id"]
-    return every.join(changed.toDF("doc_id", *[f"new_{c}" for c in names]), "doc_id", "left").select(
+    # A repeated row has its equal in ``changed``; one of them serves both.
+    changed = changed.groupBy("doc_id").agg(*[F.first(c).alias(f"new_{c}") for c in names])
+    return every.join(changed, "doc_id", "left").select(
         "doc_id", *[F.coalesce(f"new_{c}", c).alias(c) for c in names])
