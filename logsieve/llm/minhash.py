@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.llm.common import mix64, read, saved, word_hashes, words
+from logsieve.llm.common import early_filters, mix64, read, saved, word_hashes, words
 from logsieve.llm.components import components
 
 #: At a similarity of 0.8, 32 bands of 4 coordinates miss one pair in 20 million.
@@ -105,6 +105,7 @@ def candidates(sets: DataFrame, least: float = 0.3, settled: float = 0.68, round
         waiting = saved(met.join(pairs.where(F.col("alike") < settled), ["a", "b"]).select(F.col("b").alias("doc_id"), "key"), "waiting")
         if waiting.isEmpty():
             break
+        signed = saved(signed.join(waiting.select("doc_id").distinct(), "doc_id", "left_semi"), "signatures")
     else:
         found.append(meetings(waiting).select("a", "b"))
     return reduce(DataFrame.union, found)
@@ -113,7 +114,7 @@ def candidates(sets: DataFrame, least: float = 0.3, settled: float = 0.68, round
 def meetings(keyed: DataFrame) -> DataFrame:
     """(key, a, b): each document b of a bucket (doc_id, key) with the first one, a."""
     shared = saved(keyed.groupBy("key").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n"), "buckets")
-    return keyed.withColumnRenamed("doc_id", "b").join(shared, "key").where("a < b")
+    return saved(keyed.withColumnRenamed("doc_id", "b").join(shared, "key").where("a < b"), "bucket-members")
 
 
 class Cluster:
@@ -177,8 +178,10 @@ def verified(docs: DataFrame, clusters: DataFrame, size: int, percent: int) -> D
             edges.append(pd.DataFrame({"a": ids[root], "b": ids})[root != np.arange(len(ids))])
         return pd.concat(edges)
 
-    return (docs.select("doc_id", "text").join(dealt.select("doc_id", "cluster", "meeting"), "doc_id")
-            .groupBy("meeting").applyInPandas(run, "a bigint, b bigint"))
+    dealt = saved(dealt.select("doc_id", "cluster", "meeting", "blocks"), "dealt").where("blocks > 0").drop("blocks")
+    with early_filters(docs.sparkSession):
+        return saved(docs.select("doc_id", "text").join(dealt, "doc_id")
+                     .groupBy("meeting").applyInPandas(run, "a bigint, b bigint"), "links")
 
 
 def near_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -191,7 +194,7 @@ def near_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     sets = saved(sketches(docs, size), "sketches")
     # Equal sets count as one document from here on.
     same = saved(sets.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("first")), "sets")
-    firsts = sets.join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    firsts = saved(sets.join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "firsts")
     clusters = components(candidates(firsts)).select(F.col("id").alias("doc_id"), F.col("component").alias("cluster"))
     clusters = saved(clusters.join(sets.select("doc_id", "n_shingles"), "doc_id"), "clusters")
     found = components(verified(docs, clusters, size, percent)).select(F.col("id").alias("first"), "component")
@@ -206,5 +209,5 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_per_group(docs: DataFrame) -> DataFrame:
-    """The documents without near-copies of earlier ones, on five-word shingles."""
-    return docs.join(near_groups(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """The documents without near-copies of earlier ones, on five-word shingles. Those without an id stay."""
+    return docs.join(near_groups(docs).where("not kept").select("doc_id"), "doc_id", "left_anti")

@@ -16,16 +16,15 @@ hash instead, which spreads them over all tasks.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsieve.llm.anchors import anchors, run_hashes, span_hashes
-from logsieve.llm.common import saved
+from logsieve.llm.common import early_filters, saved
 
 
 @dataclass(frozen=True)
@@ -56,21 +55,6 @@ Comparer = Callable[[Block, int], tuple[np.ndarray, np.ndarray]]
 BLOCK_SETTINGS = 10_000
 
 
-@contextmanager
-def early_filters(spark: SparkSession) -> Iterator[None]:
-    """Lets Spark drop texts that a join won't need before they are shuffled, at any size of table.
-
-    By default it builds such Bloom filters for scans over 10 GB only.
-    """
-    name = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "1")
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def occurrences(docs: DataFrame, units: Units, window: int, size: int) -> DataFrame:
     """A row per anchor: where it is, its hash, the hash of its setting, and how far that reaches to either side."""
 
