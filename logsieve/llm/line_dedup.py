@@ -3,7 +3,8 @@
 Two lines count as copies if dropping at most one word from each makes them
 equal: a word may be changed, added, left out or moved. Each line emits a hash of itself and of
 every variant with one word missing; lines that share a hash are compared word by word,
-and the earliest one stays.
+and the earliest one stays. In a short line one word is much of what it says, so short lines
+count as copies only if all their words are equal; their ids show that without any variants.
 
 Since an edit leaves one half of a line as it was, only lines that share a half with a
 different line need variants at all. That keeps the number of hashes far below the number of words.
@@ -95,14 +96,16 @@ def without_word(words: Column, slot: Column) -> Column:
 
 
 def repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
-    """(doc_id, pos) of the lines of ``min_words`` words or more that copy an earlier line.
+    """(doc_id, pos) of the lines that copy an earlier line. Blank lines copy nothing.
 
-    Earlier means a smaller doc_id, then a smaller position. A line within the edit bound
-    of any earlier line goes with all its copies; of other equal lines the first stays.
+    Earlier means a smaller doc_id, then a smaller position. A line of ``min_words`` words or more within
+    the edit bound of any earlier such line goes with all its copies; of other equal lines the first stays.
     """
-    found = with_line_id(lines(docs)).select("doc_id", "pos", "id", line_words(F.col("line")).alias("words"))
-    every = saved(found.select("doc_id", "pos", "id", F.when(F.size("words") >= min_words, halves(F.col("words"))).alias("halves")), "lines")
-    every = every.where("halves is not null")
+    found = lines(docs).where("trim(line) != ''").withColumn("words", line_words(F.col("line")))
+    short = F.size("words") < min_words
+    # Short lines are not compared word by word later, so their spacing is evened out here.
+    found = with_line_id(found.withColumn("line", F.when(short, F.array_join("words", " ")).otherwise(F.col("line"))))
+    every = saved(found.select("doc_id", "pos", "id", F.when(~short, halves(F.col("words"))).alias("halves")), "lines")
     distinct = saved(every.groupBy("id").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count("*").alias("n"),
                                              F.first("halves").alias("halves")), "distinct-lines")
 
