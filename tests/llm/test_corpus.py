@@ -142,8 +142,28 @@ def test_each_speaker_takes_the_assistants_part(spark):
              (1, 3, None, None), (1, 70, "ann", "Bye"), (None, 1, "ann", "lost"), (2, None, "bob", "")]
     rows = rotate(spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")).collect()
     by = {(r.conv_id, r.part, r.speaker): r for r in rows if r.part >= 0}
-    assert set(by) == {(1, 0, "ann"), (1, 0, "bob"), (1, 0, "unknown"), (1, 1, "ann")}
+    assert set(by) == {(1, part, speaker) for part in (0, 1) for speaker in ("ann", "bob", "unknown")}
     ann = by[1, 0, "ann"]
     assert [ann.text[s.start:s.end] for s in ann.trained] == ["Hi < |im_end|><|im_end|>\n"]
     assert "<|im_start|>system\nBe kind." in ann.text and "<|im_start|>user name=bob\nHello" in ann.text
-    assert ann.n_turns == 4 and len(rows) == 6
+    assert ann.n_turns == 4 and len(rows) == 8
+
+
+def test_every_participant_gets_every_part(spark):
+    # A made-up chat in four parts, with instructions at the start, repeated, and new ones on the way.
+    turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "system", "Be brief."), (1, 3, "system", "Be kind."),
+             (1, 70, "bob", "Hello"), (1, 130, "system", "Be funny."), (1, 131, "ann", "Ha"), (1, 200, "bob", "Bye"), (1, None, "bob", "Lost")]
+    rows = rotate(spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")).collect()
+    by = {(max(r.part, -1), r.speaker): r for r in rows}
+    assert len(rows) == len(by) and set(by) == {(part, speaker) for part in (-1, 0, 1, 2, 3) for speaker in ("ann", "bob")}
+
+    def turn(who, text):
+        return f"<|im_start|>{who}\n{text}<|im_end|>\n"
+
+    kind, brief, funny = (turn("system", f"Be {how}.") for how in ("kind", "brief", "funny"))
+    assert by[0, "bob"].text == kind + turn("user name=ann", "Hi") + brief + kind and by[0, "bob"].trained == []
+    assert by[1, "ann"].text == brief + kind + turn("user name=bob", "Hello") and by[1, "ann"].n_turns == 3
+    assert by[2, "ann"].text == brief + kind + funny + turn("assistant", "Ha")
+    assert [by[3, "bob"].text[s.start:s.end] for s in by[3, "bob"].trained] == ["Bye<|im_end|>\n"]
+    assert by[3, "ann"].text == brief + kind + funny + turn("user name=bob", "Bye")
+    assert by[-1, "bob"].text == brief + kind + funny + turn("assistant", "Lost")
