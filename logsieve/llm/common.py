@@ -19,6 +19,8 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "benchmark": "item_id bigint, text string",
 }
 
 #: A word: a run of characters other than the space and the controls \t \n \v \f \r.
@@ -45,20 +47,29 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 
 @contextmanager
-def early_filters(spark: SparkSession) -> Iterator[None]:
-    """Lets Spark drop texts that a join won't need before they are shuffled, at any size of table.
-
-    By default it builds such Bloom filters for scans over 10 GB only.
-    """
-    name = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Runs what it encloses with another value of a session setting."""
     before = spark.conf.get(name)
-    spark.conf.set(name, "1")
+    spark.conf.set(name, value)
     try:
         yield
     finally:
         spark.conf.set(name, before)
 
 
+def early_filters(spark: SparkSession):
+    """Lets Spark drop texts that a join won't need before they are shuffled, at any size of table.
+
+    By default it builds such Bloom filters for scans over 10 GB only.
+    """
+    return setting(spark, "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", "1")
+
+
+def small_batches(spark: SparkSession):
+    """Hands large rows to Python workers some 32 MB at a time, in place of 10,000 rows."""
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(32 << 20))
+
+
 def n_words(text: Column) -> Column:
     """Number of words of a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
