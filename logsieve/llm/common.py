@@ -32,7 +32,11 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name, StructType.fromDDL(SCHEMAS[name]))
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+#: For tables with large values: pages are cut by size from the first row on, as compression buffers a whole page.
+LARGE_VALUES = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
+
+
+def saved(df: DataFrame, name: str, options: dict[str, str] | None = None) -> DataFrame:
     """``df`` written to a new folder below the shared checkpoint folder and read back.
 
     Later steps read the files instead of repeating the work, and a lost
@@ -42,7 +46,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_work_dir(spark, name)
-    df.write.parquet(path)
+    df.write.options(**options or {}).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -66,8 +70,8 @@ def early_filters(spark: SparkSession):
 
 
 def small_batches(spark: SparkSession):
-    """Hands large rows to Python workers some 32 MB at a time, in place of 10,000 rows."""
-    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(32 << 20))
+    """Hands large rows to Python workers some 4 MB at a time, in place of 10,000 rows."""
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
 
 
 def n_words(text: Column) -> Column:

@@ -14,6 +14,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -21,68 +22,101 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logsieve.llm.common import read, saved, small_batches
+from logsieve.llm.common import LARGE_VALUES, mix64, read, saved, small_batches
 
-#: A term: a run of characters other than ASCII ones that are neither letters nor digits.
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: What separates terms, ASCII characters other than letters and digits, becomes a space.
 LETTERS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
-#: Documents of a block, and the terms and items that are scored at a time.
-BLOCK = 1024
-TERMS = 4096
+#: Most documents of a block, and postings after which it ends.
+BLOCK = 512
+POSTINGS = 200_000
+
+#: Items that are searched at a time.
 ITEMS = 500
 
-INDEX = ("normaliser bigint, block bigint, doc_ids array<bigint>, terms array<bigint>, term_ends array<int>, "
-         "counts array<int>, count_ends array<int>, places array<int>")
+#: Terms of the texts that one task indexes, and most tasks.
+TASK_TERMS = 4_000_000
+TASKS = 10_000
+
+#: Arrays of a block, which the index holds as bytes.
+ARRAYS = {"doc_ids": "<i8", "terms": "<i8", "term_ends": "<i4", "counts": "<i4", "count_ends": "<i4", "places": "<u2"}
+INDEX = "normaliser bigint, block bigint, " + ", ".join(f"{name} binary" for name in ARRAYS)
 
 
-def terms(text: str | None) -> Counter[bytes]:
-    """The terms of a text and their counts, A-Z as lower case."""
-    return Counter((text or "").encode().translate(LETTERS).split())
+def terms(text: str | None) -> list[bytes]:
+    """The terms of a text, A-Z as lower case."""
+    return (text or "").encode().translate(LETTERS).split()
 
 
 def hashed(found: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found)).astype(np.int64)
 
 
-def block_of(docs: list[tuple[int, np.ndarray, np.ndarray]]) -> dict[str, np.ndarray]:
-    """The postings of some documents (doc_id, terms, counts): by term, then falling count."""
-    place = np.repeat(np.arange(len(docs), dtype=np.int32), [len(t) for _, t, _ in docs])
+def block_of(normaliser: int, docs: list[tuple[int, np.ndarray, np.ndarray]]) -> pd.DataFrame:
+    """A row of the index: the postings of some documents (doc_id, terms, counts), by term, then falling count."""
+    place = np.repeat(np.arange(len(docs)), [len(t) for _, t, _ in docs])
     term, count = np.concatenate([t for _, t, _ in docs]), np.concatenate([c for _, _, c in docs])
     order = np.lexsort((place, -count, term))
     term, count = term[order], count[order]
-    ends = lambda changed: np.append(np.flatnonzero(changed) + 1, len(changed) + 1).astype(np.int32)
+    ends = lambda changed: np.append(np.flatnonzero(changed) + 1, len(changed) + 1)
     count_ends = ends((term[1:] != term[:-1]) | (count[1:] != count[:-1]))
     term_of_count = term[count_ends - 1]
     term_ends = ends(term_of_count[1:] != term_of_count[:-1])
-    return {"doc_ids": np.array([i for i, _, _ in docs]), "terms": term_of_count[term_ends - 1], "term_ends": term_ends,
-            "counts": count[count_ends - 1], "count_ends": count_ends, "places": place[order]}
+    arrays = {"doc_ids": [i for i, _, _ in docs], "terms": term_of_count[term_ends - 1], "term_ends": term_ends,
+              "counts": count[count_ends - 1], "count_ends": count_ends, "places": place[order]}
+    return pd.DataFrame([{"normaliser": normaliser, "block": docs[0][0]} | {
+        name: np.asarray(values, ARRAYS[name]).tobytes() for name, values in arrays.items()}])
+
+
+def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[SimpleNamespace]:
+    """Rows of the index, or of some of its columns, with their arrays."""
+    for batch in batches:
+        for row in batch.to_dict("records"):
+            yield SimpleNamespace(**{name: np.frombuffer(v, ARRAYS[name]) if name in ARRAYS else v for name, v in row.items()})
 
 
 def index(docs: DataFrame) -> tuple[DataFrame, int]:
     """The index of all documents with a term, and how many they are.
 
-    Null and empty texts have no term. Texts move once, ordered by normaliser; ties are split by doc_id, so a
-    stratum that holds most documents is spread over tasks.
+    Null and empty texts have no term. Texts move once, to tasks that each take a range of lengths with about the same
+    number of terms in all. A length that fills several ranges is dealt over them by doc_id.
     """
-    sized = docs.select("doc_id", "text", F.regexp_count("text", F.lit(TERM)).cast("bigint").alias("length")).where("length > 0")
-    n_docs, n_terms = sized.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
-    normaliser = F.expr(f"10 + (90 * length * {n_docs}L) div {max(n_terms, 1)}L")
+
+    @F.pandas_udf("bigint")
+    def length(texts: pd.Series) -> pd.Series:
+        return pd.Series([len(terms(text)) for text in texts])
+
+    lengths = saved(docs.groupBy(length("text").alias("length")).agg(F.count("*").alias("n")), "lengths").where("length > 0")
+    n_docs, n_terms = lengths.agg(F.coalesce(F.sum("n"), F.lit(0)), F.sum(F.col("n") * F.col("length"))).first()
+    if not n_docs:
+        return docs.sparkSession.createDataFrame([], INDEX), 0
+    n_tasks = min(TASKS, n_terms // TASK_TERMS + 2)
+    shares = F.array(*[F.lit(i / n_tasks) for i in range(1, n_tasks)])
+    edges = np.array(lengths.agg(F.percentile("length", shares, F.col("n") * F.col("length"))).first()[0])
+
+    @F.pandas_udf("range int, normaliser bigint")
+    def placed(doc_id: pd.Series, texts: pd.Series) -> pd.DataFrame:
+        n = np.array([len(terms(text)) for text in texts], np.int64)
+        low, high = np.searchsorted(edges, n), np.searchsorted(edges, n, "right")
+        spread = mix64(doc_id.fillna(0).to_numpy(np.int64).view(np.uint64)) % (high - low + 1).astype(np.uint64)
+        return pd.DataFrame({"range": low + spread.astype(np.int64), "normaliser": 10 + 90 * n * n_docs // n_terms})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, stratum = [], None
+        held, size, stratum = [], 0, None
         for batch in batches:
             for doc_id, text, m in batch.itertuples(index=False):
-                if held and (m != stratum or len(held) == BLOCK):
-                    yield pd.DataFrame([{"normaliser": stratum, "block": held[0][0]} | block_of(held)])
-                    held = []
-                stratum, found = m, terms(text)
-                held.append((doc_id, hashed(list(found)), np.fromiter(found.values(), np.int32, len(found))))
+                if held and (m != stratum or len(held) == BLOCK or size >= POSTINGS):
+                    yield block_of(stratum, held)
+                    held, size = [], 0
+                if found := Counter(terms(text)):
+                    held.append((doc_id, hashed(list(found)), np.fromiter(found.values(), np.int32, len(found))))
+                    size, stratum = size + len(found), m
         if held:
-            yield pd.DataFrame([{"normaliser": stratum, "block": held[0][0]} | block_of(held)])
+            yield block_of(stratum, held)
 
-    ordered = sized.select("doc_id", "text", normaliser.alias("normaliser")).repartitionByRange("normaliser", "doc_id")
-    return saved(ordered.sortWithinPartitions("normaliser", "doc_id").mapInPandas(run, INDEX), "strata"), n_docs
+    dealt = docs.select("doc_id", "text", placed("doc_id", "text").alias("at")).select("doc_id", "text", "at.*").repartition(n_tasks, "range")
+    return saved(dealt.sortWithinPartitions("range", "normaliser", "doc_id").select("doc_id", "text", "normaliser")
+                 .mapInPandas(run, INDEX), "strata", LARGE_VALUES), n_docs
 
 
 class Queries:
@@ -92,8 +126,7 @@ class Queries:
         self.ids = [i for i, _ in items]
         found = [np.unique(hashed(list(terms(text)))) for _, text in items]
         self.terms, columns = np.unique(np.concatenate([*found, np.empty(0, np.int64)]), return_inverse=True)
-        self.items = np.repeat(np.arange(len(items)), [len(f) for f in found])
-        self.columns = columns
+        self.columns = np.split(columns, np.cumsum([len(f) for f in found])[:-1])
         self.weights = np.zeros(len(self.terms), np.int64)
 
     def weigh(self, strata: DataFrame, n_docs: int) -> None:
@@ -102,10 +135,9 @@ class Queries:
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             held = np.zeros(len(wanted), np.int64)
-            for batch in batches:
-                for found, term_ends, count_ends in batch.itertuples(index=False):
-                    mine, theirs = matched(wanted, found)
-                    held[mine] += np.diff(count_ends[term_ends - 1], prepend=0)[theirs]
+            for block in blocks(batches):
+                mine, theirs = matched(wanted, block.terms)
+                held[mine] += np.diff(block.count_ends[block.term_ends - 1], prepend=0)[theirs]
             place = held.nonzero()[0]
             yield pd.DataFrame({"place": place, "n": held[place]})
 
@@ -114,19 +146,11 @@ class Queries:
         self.weights[counted["place"]] = [math.floor(1000 * math.log((2 * n_docs + 2) / (2 * n + 1))) for n in counted["n"]]
 
     def sums(self, columns: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """For each item the sum of the rows of ``values`` that belong to its terms; ``columns`` are the terms' places.
-
-        Sums of TERMS values are below 2**53, so doubles hold them exactly.
-        """
-        total = np.zeros((len(self.ids), values.shape[1]), np.int64)
-        for at in range(0, len(columns), TERMS):
-            row = np.full(len(self.terms), -1)
-            row[columns[at:at + TERMS]] = np.arange(len(columns[at:at + TERMS]))
-            here = row[self.columns]
-            holds = np.zeros((len(self.ids), len(columns[at:at + TERMS])))
-            holds[self.items[here >= 0], here[here >= 0]] = 1
-            total += (holds @ values[at:at + TERMS].astype(float)).astype(np.int64)
-        return total
+        """For each item the sum of the rows of ``values`` that belong to its terms; ``columns`` are the terms' places."""
+        row = np.full(len(self.terms), len(columns))
+        row[columns] = np.arange(len(columns))
+        here = [row[of_item] for of_item in self.columns]
+        return np.array([values[rows[rows < len(columns)]].sum(0) for rows in here])
 
 
 def matched(wanted: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -142,14 +166,14 @@ def impacts(weights: np.ndarray, counts: np.ndarray, normaliser: int) -> np.ndar
     return weights * (1_000_000_000 * counts // (1000 * counts + 8 * normaliser))
 
 
-def bounds(queries: Queries, normaliser: int, found: np.ndarray, term_ends: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def bounds(queries: Queries, block: SimpleNamespace) -> np.ndarray:
     """The most that any document of a block can score for each item."""
-    mine, theirs = matched(queries.terms, found)
-    highest = counts[np.append(0, term_ends[:-1])[theirs]]
-    return queries.sums(mine, impacts(queries.weights[mine], highest, normaliser)[:, None])[:, 0]
+    mine, theirs = matched(queries.terms, block.terms)
+    highest = block.counts[np.append(0, block.term_ends[:-1])[theirs]]
+    return queries.sums(mine, impacts(queries.weights[mine], highest, block.normaliser)[:, None])[:, 0]
 
 
-def scores(queries: Queries, block) -> np.ndarray:
+def scores(queries: Queries, block: SimpleNamespace) -> np.ndarray:
     """The score of every document of a block for each item."""
     mine, theirs = matched(queries.terms, block.terms)
     starts = np.append(0, block.term_ends[:-1])
@@ -179,16 +203,15 @@ def visit(strata: DataFrame, queries: Queries, least: np.ndarray, top: int) -> D
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         reached = np.maximum(least, 1)
         held = pd.DataFrame({"item": [], "doc_id": [], "score": []}, dtype="int64")
-        for batch in batches:
-            for block in batch.itertuples(index=False):
-                if (bounds(queries, block.normaliser, block.terms, block.term_ends, block.counts) < reached).all():
-                    continue
-                item, place = np.nonzero((table := scores(queries, block)) >= reached[:, None])
-                held = best(pd.concat([held, pd.DataFrame({
-                    "item": item, "doc_id": block.doc_ids[place], "score": table[item, place]})]), top)
-                last = held.groupby("item")["score"].agg(["size", "min"])
-                last = last[last["size"] == top]["min"]
-                reached[last.index] = np.maximum(reached[last.index], last)
+        for block in blocks(batches):
+            if (bounds(queries, block) < reached).all():
+                continue
+            item, place = np.nonzero((table := scores(queries, block)) >= reached[:, None])
+            held = best(pd.concat([held, pd.DataFrame({
+                "item": item, "doc_id": block.doc_ids[place], "score": table[item, place]})]), top)
+            last = held.groupby("item")["score"].agg(["size", "min"])
+            last = last[last["size"] == top]["min"]
+            reached[last.index] = np.maximum(reached[last.index], last)
         yield held
 
     ranked = Window.partitionBy("item").orderBy(F.desc("score"), "doc_id")
@@ -200,12 +223,15 @@ def promising(strata: DataFrame, queries: Queries, most: int) -> DataFrame:
     """(normaliser, block) of the ``most`` blocks with the highest bounds for each item."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                table = np.array([bounds(queries, *row) for row in batch.drop(columns="block").itertuples(index=False)])
-                block, item = np.nonzero(table >= np.maximum(np.sort(table, 0)[-most:][0], 1))
-                yield pd.DataFrame({"normaliser": batch["normaliser"].to_numpy()[block], "block": batch["block"].to_numpy()[block],
-                                    "item": item, "bound": table[block, item]})
+        item = np.arange(len(queries.ids))
+        highest, keys = np.zeros((most, len(item)), np.int64), np.zeros((most, len(item), 2), np.int64)
+        for block in blocks(batches):
+            bound, lowest = bounds(queries, block), highest.argmin(0)
+            higher = bound > highest[lowest, item]
+            highest[lowest[higher], item[higher]] = bound[higher]
+            keys[lowest[higher], item[higher]] = block.normaliser, block.block
+        place, item = highest.nonzero()
+        yield pd.DataFrame({"normaliser": keys[place, item, 0], "block": keys[place, item, 1], "item": item, "bound": highest[place, item]})
 
     heads = strata.select("normaliser", "block", "terms", "term_ends", "counts")
     order = Window.partitionBy("item").orderBy(F.desc("bound"), "normaliser", "block")

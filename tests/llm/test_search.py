@@ -35,11 +35,10 @@ def ranking(texts: list[tuple[int, str | None]], items: dict[int, str | None], t
     return out
 
 
-@pytest.mark.parametrize("block, n_terms, n_items", [(1024, 4096, 500), (3, 2, 4)])
-def test_ranks_equal_scores_of_every_document(spark, docs, texts, monkeypatch, block, n_terms, n_items):
-    monkeypatch.setattr(lexical, "BLOCK", block)
-    monkeypatch.setattr(lexical, "TERMS", n_terms)
-    monkeypatch.setattr(lexical, "ITEMS", n_items)
+@pytest.mark.parametrize("limits", [{}, {"BLOCK": 3, "ITEMS": 4, "TASK_TERMS": 50}, {"POSTINGS": 100}])
+def test_ranks_equal_scores_of_every_document(spark, docs, texts, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(lexical, name, value)
     items = ITEMS | {10 + i: texts[i] for i in (0, 3, 100, 200, 305)}
     # Many equal documents tie, and share a stratum.
     copies = docs.where("doc_id = 311").drop("doc_id").crossJoin(spark.range(1000, 1040).select(F.col("id").alias("doc_id")))
