@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logsieve.operators.ordering import numbered
+
 
 def status_counts(parsed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Requests per ``response_code`` (and ``by`` columns): ``n``."""
@@ -108,8 +110,5 @@ def late_files(parsed: DataFrame, id_col: str = "line_id", event_col: str = "eve
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("delay") > late_after).alias("n_late"),
         F.max("delay").alias("max_delay"))
     per_file = per_file.withColumn("share_late", F.col("n_late") / F.col("n"))
-    # One row per file: ranking the files needs no more than the file count in one task.
-    w = Window.orderBy(F.col("share_late").desc(), F.col("file_path"))
-    return per_file.select(F.row_number().over(w).cast("int").alias("rank"), "file_path", "n",
-                           "n_late", "share_late", "max_delay")
-
+    ranked = numbered(per_file, [F.col("share_late").desc(), F.col("file_path")], "rank")
+    return ranked.select((F.col("rank") + 1).cast("int").alias("rank"), "file_path", "n", "n_late", "share_late", "max_delay")

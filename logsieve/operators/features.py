@@ -14,7 +14,8 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Normalizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
+
+from logsieve.operators.ordering import numbered
 
 NUMERIC = "response_code"
 CATEGORICAL = ("endpoint", "method")
@@ -84,7 +85,7 @@ def feature_cells(model: PipelineModel) -> Column:
 def category_index(train: DataFrame, categorical: Sequence[str] = CATEGORICAL) -> DataFrame:
     """``(feature, label, idx, n)`` for each training value, numbered as the encoder does.
 
-    Counted with a partial aggregation; only the distinct labels are ranked.
+    Counted with a partial aggregation; only the distinct labels are ranked, over all tasks.
     """
     per_feature = [train.where(F.col(c).isNotNull())
                         .groupBy(F.lit(c).alias("feature"), F.col(c).alias("label"))
@@ -92,5 +93,5 @@ def category_index(train: DataFrame, categorical: Sequence[str] = CATEGORICAL) -
     counted = per_feature[0]
     for more in per_feature[1:]:
         counted = counted.unionByName(more)
-    order = Window.partitionBy("feature").orderBy(F.col("n").desc(), F.col("label").asc())
-    return counted.select("feature", "label", (F.row_number().over(order) - 1).cast("int").alias("idx"), "n")
+    ranked = numbered(counted, [F.col("n").desc(), F.col("label").asc()], "idx", by="feature")
+    return ranked.select("feature", "label", F.col("idx").cast("int").alias("idx"), "n")

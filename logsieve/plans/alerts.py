@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.functions.alerts import ALERT_PATTERN, alert_columns
+from logsieve.operators.asof import with_latest
+from logsieve.plans.parsing import parsed_access_lines
 from logsieve.sources.tables import read_table
 
 
@@ -30,3 +32,16 @@ def alert_counts_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return (parse_alert_lines(spark, data_dir)
             .groupBy(F.date_trunc("hour", "log_ts").alias("hour"), "response_code")
             .agg(F.count(F.lit(1)).alias("n"), F.max("score").alias("max_score")))
+
+
+def trace_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest request that fits each logged alert, which most likely caused it, and its client.
+
+    A request fits if it has the alert's status, endpoint and method and was ingested by the time of the alert.
+    """
+    alerts = parse_alert_lines(spark, data_dir).drop("logger")
+    traced = with_latest(alerts, parsed_access_lines(spark, data_dir), ["response_code", "endpoint", "method"],
+                         "log_ts", "ingested_ts", ["line_id", "ip_address"])
+    delay = (F.unix_micros("log_ts") - F.unix_micros("latest.at")) / F.lit(1e6)
+    return traced.select("file_path", "line_no", "log_ts", "score", "response_code", "endpoint", "method",
+                         "latest.line_id", "latest.ip_address", delay.alias("delay"))

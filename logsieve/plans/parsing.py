@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from logsieve.functions.access import reject_reason
 from logsieve.operators import counts, parsing
+from logsieve.operators.relay import without_rereads
 from logsieve.schemas import ACCESS_FIELDS, PARSED_ACCESS_LINE, conform
 from logsieve.session import new_work_dir
 from logsieve.sources.quarantine import write_split
@@ -106,6 +107,11 @@ def split_payloads_url_safe(spark: SparkSession, data_dir: str) -> DataFrame:
                                   .select("payload_id", "value"), url_safe=True)
 
 
+def rebuild_relay_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every relayed entry once: payloads without the entries that repeat the end of the one before."""
+    return without_rereads(read_table(spark, data_dir, "packed_payloads"))
+
+
 def payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per payload: pieces, rejected pieces and whether all pieces parse."""
     return parsing.payload_check(read_table(spark, data_dir, "packed_payloads")

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from logsieve.session import new_work_dir
+
 
 def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> str:
     """Write one batch under ``root/batch_id=<id>``, replacing an earlier attempt.
@@ -20,3 +22,10 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -
 def write_text_lines(df: DataFrame, col: str, path: str) -> None:
     """Write one string column as text files, one line per row."""
     df.select(col).write.mode("overwrite").text(path)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder below the shared work folder and read back, so later steps don't repeat its work."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
