@@ -7,7 +7,6 @@ from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,14 +26,16 @@ def best_fit(rows: DataFrame, k: int, restarts: int, at_once: int = 8) -> KMeans
         return min(pool.map(fit, range(1, restarts + 1)), key=lambda model: model.summary.trainingCost)
 
 
-def compare_cluster_counts(spark: SparkSession, data_dir: str, counts: Sequence[int] = range(2, 7), restarts: int = 16) -> DataFrame:
+def compare_cluster_counts(spark: SparkSession, data_dir: str, counts: Sequence[int] = range(2, 7), restarts: int = 12) -> DataFrame:
     """Cost and silhouette of the detector with each number of clusters, to choose it by.
 
-    Training rows repeat a lot, so the fits run on the distinct ones, weighted by how often they occur. k-means depends on
+    Training rows repeat a lot, so the fits run on the distinct ones, weighted by how often they occur; a silhouette, which
+    leaves each row itself out of its cluster's mean, is taken over all of them. k-means depends on
     its start, so the best of ``restarts`` fits counts. A number above that of distinct rows is left out.
     """
     fields = [feat.NUMERIC, *feat.CATEGORICAL]
-    distinct = training_rows(spark, data_dir).groupBy(*fields).agg(F.count("*").cast("double").alias("weight")).persist()
+    training = training_rows(spark, data_dir).select(*fields)
+    distinct = training.groupBy(*fields).agg(F.count("*").cast("double").alias("weight")).persist()
     try:
         n_rows = distinct.count()
         counts = [k for k in counts if k <= n_rows]
@@ -45,10 +46,8 @@ def compare_cluster_counts(spark: SparkSession, data_dir: str, counts: Sequence[
         found = []
         for k in counts:
             detector = det.Detector(model, best_fit(rows, k, restarts))
-            scored = det.score(rows, detector)
-            cost = scored.agg(F.sum(F.col("weight") * F.col("sq_distance"))).first()[0]
-            silhouette = ClusteringEvaluator(predictionCol="cluster", weightCol="weight").evaluate(scored)
-            found.append((k, cost, silhouette))
+            cost = det.score(rows, detector).agg(F.sum(F.col("weight") * F.col("sq_distance"))).first()[0]
+            found.append((k, cost, det.silhouette(det.score(training, detector, keep_features=True), detector)))
         rows.unpersist()
     finally:
         distinct.unpersist()
