@@ -118,8 +118,9 @@ def training_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     live = _one_per_line(parsed_access_lines(spark, data_dir), ["line_id", *fields])
     both = (training_rows(spark, data_dir).select(F.lit(1).alias("train"), *fields)
             .unionByName(live.select(F.lit(0).alias("train"), *fields)))
-    values = F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("label"))
-                                for f in fields]))
+    # A status is the three digits of its entry, 099 included.
+    label = lambda f: F.lpad(F.col(f).cast("string"), 3, "0") if f == feat.NUMERIC else F.col(f)
+    values = F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), label(f).alias("label")) for f in fields]))
     counted = both.select("train", values).groupBy("feature", "label").agg(
         F.sum("train").alias("n_train"), F.sum(1 - F.col("train")).alias("n_live"))
     totals = counted.groupBy("feature").agg(F.sum("n_train").alias("all_train"), F.sum("n_live").alias("all_live"))

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 LINE_SEP = "\n"
 
 
-def _text_reader(reader, glob: str | None, line_sep: str):
-    reader = reader.option("lineSep", line_sep)
+def _text_reader(reader, glob: str | None, line_sep: str | None):
+    if line_sep:  # else lines end at any of \n, \r and \r\n
+        reader = reader.option("lineSep", line_sep)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader
@@ -37,7 +38,7 @@ def read_lines(spark: SparkSession, path: str, glob: str | None = None,
 
 
 def stream_lines(spark: SparkSession, path: str, glob: str | None = None,
-                 max_files_per_trigger: int | None = None, line_sep: str = LINE_SEP) -> DataFrame:
+                 max_files_per_trigger: int | None = None, line_sep: str | None = LINE_SEP) -> DataFrame:
     """The same as a stream: every new file under ``path`` is read once."""
     reader = _text_reader(spark.readStream, glob, line_sep)
     if max_files_per_trigger:

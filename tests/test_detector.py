@@ -14,6 +14,7 @@ from logsieve.operators import detector as det
 from logsieve.operators import features as feat
 from logsieve.operators import parsing
 from logsieve.plans import detection
+from logsieve.schemas import ACCESS_LINES
 
 # Made-up training entries: 2xx and 3xx statuses over a few endpoints.
 def _entry(code, endpoint="/", method="GET"):
@@ -180,6 +181,7 @@ def test_fit_reports_centres_that_still_move(small_model):
 
 def test_training_drift_counts_each_value(spark, sf001):
     rows = detection.training_drift(spark, sf001).collect()
+    assert all(len(r.label) == 3 for r in rows if r.feature == "response_code")
     fields = ["response_code", "endpoint", "method"]
     train = Counter((f, str(r[f])) for r in detection.training_rows(spark, sf001).collect() for f in fields)
     lines = {r.line_id: r for r in detection.parsed_access_lines(spark, sf001).collect()}
@@ -190,6 +192,13 @@ def test_training_drift_counts_each_value(spark, sf001):
         assert math.isclose(sum(r.train_share for r in rows if r.feature == f), 1.0)
 
 
+def test_training_drift_keeps_leading_zeros(spark, scratch):
+    line = '10.0.0.1 - - [02/Mar/2025:08:15:30 ] "GET / HTTP/1.1" 099 5'
+    spark.createDataFrame([(1, line)], "line_id bigint, value string").write.parquet(f"{scratch}/train_lines.parquet")
+    spark.createDataFrame([], ACCESS_LINES).write.parquet(f"{scratch}/access_lines.parquet")
+    assert {r.label for r in detection.training_drift(spark, scratch).collect()} == {"099", "/", "GET"}
+
+
 def test_flag_boundary_on_training_log(spark, sf01):
     model = detection.saved_detector(spark, sf01)
     endpoints = ["/", "/news", "/never-seen"]

@@ -6,20 +6,23 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import random
+from collections import defaultdict
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from logsieve.operators import detector as det
 from logsieve.operators import ingest, parsing
 from logsieve.operators.counts import status_counts
 from logsieve.plans import detection, monitoring, shipping
 from logsieve.schemas import ACCESS_LINES, APP_LOG_LINES, SHIPPED_DOCS
 from logsieve.sources import store
 from logsieve.sources.tables import stream_parquet
-from logsieve.streaming import jobs, monitor
-from logsieve.streaming.common import rollup_window_status, run_to_end
+from logsieve.streaming import jobs, monitor, report, training
+from logsieve.streaming.common import run_to_end
 
 
 def _split_files(table_path: str, folder: str, order: str, parts: int = 4, shuffle: bool = False) -> str:
@@ -73,7 +76,7 @@ def test_window_counts_equal_batch(spark, sf001, access_folder, scratch):
     root = f"{scratch}/windows"
     run_to_end(jobs.status_counts_stream(_stream(spark, access_folder, ACCESS_LINES), root, "event_ts"))
     run_to_end(jobs.status_counts_stream(_stream(spark, access_folder, ACCESS_LINES), root, "event_ts"))
-    got = rollup_window_status(spark, f"{root}/partials")
+    got = jobs.window_status_counts(spark, root)
     accepted = parsing.parse_access_logs(spark.read.parquet(f"{sf001}/access_lines.parquet"))
     want = (accepted.where(F.col("event_ts").isNotNull())
             .groupBy(F.window("event_ts", "10 seconds").start.alias("window_start"), "response_code")
@@ -223,3 +226,67 @@ def test_preview_sink_prints_each_batch(spark, access_folder, scratch):
                                  trigger={"availableNow": True}, checkpoint=f"{scratch}/ck")
     run_to_end(query)
     assert sum(p["numInputRows"] for p in query.recentProgress) > 0
+
+
+@pytest.mark.parametrize("order", ["ingested_ts", "value"])
+def test_batch_report_holds_each_window_once(spark, sf001, scratch, tmp_path_factory, order):
+    folder = _split_files(f"{sf001}/access_lines.parquet", str(tmp_path_factory.mktemp("br") / "in"), order, parts=3)
+    late = f"{folder}/part-003.parquet"
+    os.rename(late, f"{scratch}/late.parquet")
+    model, root, shown = detection.saved_detector(spark, sf001), f"{scratch}/report", []
+
+    def run() -> None:
+        run_to_end(report.report_stream(_stream(spark, folder, ACCESS_LINES), model, root, show=shown.append))
+
+    run()
+    os.rename(f"{scratch}/late.parquet", late)
+    os.utime(late)
+    run()
+    run()
+    lines = spark.read.parquet(f"{sf001}/access_lines.parquet")
+    scores = defaultdict(list)
+    for r in detection.flagged_lines(spark, sf001).collect():
+        scores[r.ingested_ts.replace(second=r.ingested_ts.second // 10 * 10, microsecond=0)].append(r.score)
+    want = defaultdict(lambda: [0, 0, defaultdict(int)])
+    for r in parsing.tag_entries(lines).collect():
+        window = want[r.ingested_ts.replace(second=r.ingested_ts.second // 10 * 10, microsecond=0)]
+        window[0] += 1
+        window[1] += not r.accepted
+        if r.accepted:
+            window[2][r.response_code] += 1
+    got = report.batch_report(spark, root).collect()
+    assert sorted(map(tuple, got)) == sorted(
+        (at, n, rejected, " ".join(f"({code}, {m})" for code, m in sorted(codes.items())), len(scores[at]), max(scores[at], default=None))
+        for at, (n, rejected, codes) in want.items())
+    assert len(shown) == 3 and sum(int(s.split()[2]) for s in shown) == lines.count()
+
+
+def test_report_of_a_stream_without_lines(spark, sf001, scratch):
+    spark.createDataFrame([], ACCESS_LINES).write.parquet(f"{scratch}/in")
+    run_to_end(report.report_stream(_stream(spark, f"{scratch}/in", ACCESS_LINES), detection.saved_detector(spark, sf001), f"{scratch}/r"))
+    assert report.batch_report(spark, f"{scratch}/r").collect() == []
+
+
+def test_retraining_reads_new_files_only_and_equals_one_fit(spark, sf001, scratch):
+    values = [r.value for r in spark.read.parquet(f"{sf001}/train_lines.parquet").orderBy("line_id").collect()]
+    logs, root = f"{scratch}/logs", f"{scratch}/kept"
+    os.makedirs(logs)
+    detector, rows = training.retrain(spark, logs, root)
+    assert detector is None and rows.isEmpty()
+    ends, cuts = random.Random(4), [0, 100, 101, 350, len(values)]
+    for run, (start, end) in enumerate(zip(cuts, cuts[1:])):
+        with open(f"{logs}/{run}.log", "w", newline="") as f:
+            f.writelines(value + ends.choice(["\n", "\r\n", "\r"]) for value in values[start:end])
+        detector, rows = training.retrain(spark, logs, root)
+        with open(f"{logs}/{run}.log", "a") as f:  # a file that was read isn't read again
+            f.write(values[0] + "\n")
+        os.utime(f"{logs}/{run}.log", (1_700_000_000, 1_700_000_000))
+    want = detection.train_detector(spark, sf001).collect()
+    got = detection.detector_report(spark, detector, rows).collect()
+    for g, w in zip(sorted(got), sorted(want), strict=True):
+        assert tuple(g) == pytest.approx(tuple(w))
+    saved = det.load_detector(f"{root}/model")
+    assert saved.centers() == detector.centers() and rows.count() == sum(r.n_rows for r in want)
+    pieces = [piece for value in values for piece in value.split(",")]
+    assert training.quarantined_entries(spark, root).where("entry != ''").count() == (
+        sum(p != "" for p in pieces) - rows.count())
