@@ -18,6 +18,12 @@ ALERT_PATTERN = (r"(?s)^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}) - ([^ ]+) -
                  r"\((-?\d+), (-?\d+), '(.*)', '(.*)'\)\r?\z")
 
 
+def record_time(line: Column) -> Column:
+    """The time at which a log record starts in this line; null if none does."""
+    stamp = F.regexp_extract(line, r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}) - ", 1)
+    return F.try_to_timestamp(F.concat(stamp, F.lit(" +0000")), F.lit(ALERT_TIME_FORMAT + " Z"))
+
+
 def alert_line(ts: Column, score: Column, code: Column, endpoint: Column, method: Column,
                logger: str = DEFAULT_LOGGER, level: str = WARNING) -> Column:
     """Render one anomaly; endpoint and method are inserted unchanged.

@@ -22,6 +22,7 @@ def with_latest(rows: DataFrame, others: DataFrame, keys: Sequence[str], at: str
     keys = list(keys)
     found = F.struct(F.col(others_at).alias("at"), *columns)
     wanted = rows.select(*keys).distinct()
+    others = others.where(F.col(others_at).isNotNull())
     relevant = stored(others.join(wanted, keys, "left_semi").select(*keys, F.col(others_at).alias("__at"), found.alias("__found")), "relevant")
     events = relevant.unionByName(rows.select(*keys, F.col(at).alias("__at"), F.struct("*").alias("__row")), allowMissingColumns=True)
     events = events.withColumn("__block", F.floor(F.unix_seconds("__at") / block_seconds))

@@ -1,12 +1,13 @@
-"""Jobs that read anomaly alerts back from the application log."""
+"""Jobs that read anomaly alerts and errors back from the application log."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.functions.alerts import ALERT_PATTERN, alert_columns
+from logsieve.functions.alerts import ALERT_PATTERN, alert_columns, record_time
 from logsieve.operators.asof import with_latest
+from logsieve.operators.ingest import fold_lines
 from logsieve.plans.parsing import parsed_access_lines
 from logsieve.sources.tables import read_table
 
@@ -45,3 +46,21 @@ def trace_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     delay = (F.unix_micros("log_ts") - F.unix_micros("latest.at")) / F.lit(1e6)
     return traced.select("file_path", "line_no", "log_ts", "score", "response_code", "endpoint", "method",
                          "latest.line_id", "latest.ip_address", delay.alias("delay"))
+
+
+def error_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faults behind the logged errors: each stack trace of a logger, how often and since when it occurs, and an example.
+
+    A record runs to the next line that starts with a time, so causes stay with their error. Its trace
+    is its indented lines; errors without any share an empty one. The example is the earliest.
+    """
+    lines = read_table(spark, data_dir, "app_log_lines")
+    records = fold_lines(lines, record_time(F.col("value")).isNotNull()).withColumn("first", F.get("lines", F.lit(0)))
+    logger = F.regexp_extract("first", "^.{23} - ([^ ]+) - ERROR - ", 1)
+    errors = records.select("file_path", "line_no", "lines", record_time(F.col("first")).alias("at"), logger.alias("logger")
+                            ).where("at is not null and logger != ''")
+    frames = F.filter("lines", lambda line: line.rlike(r"^[ \t][ \t\r]*[^ \t\r]"))
+    trace = F.array_join(F.transform(frames, lambda line: F.rtrim(line, F.lit("\r"))), "\n")
+    return (errors.groupBy("logger", trace.alias("trace"))
+            .agg(F.count("*").alias("n_errors"), F.min("at").alias("first_ts"), F.max("at").alias("last_ts"),
+                 F.min_by(F.array_join("lines", "\n"), F.struct("at", "file_path", "line_no")).alias("example")))

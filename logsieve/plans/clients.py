@@ -1,4 +1,4 @@
-"""Reports on single clients: floods of requests, and visits."""
+"""Reports on single clients: floods of requests, visits, and visits that take rare steps."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsieve.operators import parsing
+from logsieve.operators.ordering import with_previous
 from logsieve.plans.parsing import parsed_access_lines
 from logsieve.schemas import ACCESS_LINES
+from logsieve.sources.sinks import stored
 from logsieve.sources.tables import read_table
 
 
@@ -17,10 +19,13 @@ def _requests(parsed: DataFrame) -> DataFrame:
             .dropDuplicates(["line_id"]))
 
 
+def _gateway_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _requests(parsing.parse_access_logs(read_table(spark, data_dir, "gateway_lines", ACCESS_LINES), "value", "clf"))
+
+
 def client_floods(spark: SparkSession, data_dir: str, multiple: float = 5) -> DataFrame:
     """Minutes in which a client sent more than ``multiple`` times its median requests per active minute."""
-    lines = read_table(spark, data_dir, "gateway_lines", ACCESS_LINES)
-    minutes = (_requests(parsing.parse_access_logs(lines, "value", "clf"))
+    minutes = (_gateway_requests(spark, data_dir)
                .groupBy("ip_address", F.date_trunc("minute", "event_ts").alias("minute")).agg(F.count("*").alias("n_requests")))
     usual = minutes.groupBy("ip_address").agg(F.median("n_requests").alias("median_rate"))
     return (minutes.join(usual, "ip_address").where(F.col("n_requests") > multiple * F.col("median_rate"))
@@ -28,27 +33,53 @@ def client_floods(spark: SparkSession, data_dir: str, multiple: float = 5) -> Da
 
 
 def _sessions(rows: DataFrame, by: list[str], gap_seconds: int) -> DataFrame:
-    """Joins rows (start, end, n, first, last) of each group that follow within the gap."""
+    """Joins rows (start, end, n, first, last, surprise) of each group that follow within the gap."""
     in_order = Window.partitionBy(*by).orderBy("first.at", "first.line_id")
     new = F.unix_micros("start") - F.unix_micros(F.lag("end").over(in_order)) > gap_seconds * 1_000_000
     number: Column = F.sum(F.coalesce(new, F.lit(True)).cast("int")).over(in_order)
     return rows.withColumn("session", number).groupBy(*by, "session").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").alias("n"),
-        F.min("first").alias("first"), F.max("last").alias("last")).drop("session")
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("surprise").alias("surprise")).drop("session")
 
 
-def client_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800, block_hours: int = 1) -> DataFrame:
-    """Each client's requests grouped into visits that a pause of more than ``gap_seconds`` separates.
+def _visits(requests: DataFrame, gap_seconds: int, block_hours: int) -> DataFrame:
+    """Visits of requests (ip_address, event_ts, line_id, endpoint, surprise).
 
     Requests are joined within blocks of hours first, so a client that sends a large share of all
     lines is spread over tasks; what is left per block is a few rows.
     """
     request = F.struct(F.col("event_ts").alias("at"), "line_id", "endpoint")
-    rows = _requests(parsed_access_lines(spark, data_dir, "clf")).select(
+    rows = requests.select(
         "ip_address", F.floor(F.unix_seconds("event_ts") / (3600 * block_hours)).alias("block"),
         F.col("event_ts").alias("start"), F.col("event_ts").alias("end"), F.lit(1).cast("bigint").alias("n"),
-        request.alias("first"), request.alias("last"))
-    visits = _sessions(_sessions(rows, ["ip_address", "block"], gap_seconds).drop("block"), ["ip_address"], gap_seconds)
+        request.alias("first"), request.alias("last"), "surprise")
+    return _sessions(_sessions(rows, ["ip_address", "block"], gap_seconds).drop("block"), ["ip_address"], gap_seconds)
+
+
+def client_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800, block_hours: int = 1) -> DataFrame:
+    """Each client's requests grouped into visits that a pause of more than ``gap_seconds`` separates."""
+    requests = _requests(parsed_access_lines(spark, data_dir, "clf")).withColumn("surprise", F.lit(0.0))
+    visits = _visits(requests, gap_seconds, block_hours)
     return visits.select("ip_address", F.col("start").alias("session_start"), F.col("end").alias("session_end"),
                          F.col("n").alias("n_requests"), F.col("first.endpoint").alias("first_endpoint"),
                          F.col("last.endpoint").alias("last_endpoint"))
+
+
+def unusual_visits(spark: SparkSession, data_dir: str, gap_seconds: int = 1800, block_hours: int = 1) -> DataFrame:
+    """Each visit with how surprising its steps from page to page are: the mean of -ln(chance of the step).
+
+    A step's chance is its share of all steps that leave the same page. Requests are put in order over all
+    tasks, so that each finds the one before it, however many its client sends.
+    """
+    order = F.struct("ip_address", "event_ts", "line_id", "endpoint")
+    pairs = with_previous(_gateway_requests(spark, data_dir).select(order.alias("request")), "request", "request")
+    same_visit = (F.col("previous.ip_address") == F.col("ip_address")) & (
+        F.unix_micros("event_ts") - F.unix_micros("previous.event_ts") <= gap_seconds * 1_000_000)
+    requests = stored(pairs.select("request.*", "previous").withColumn("page", F.when(same_visit, F.col("previous.endpoint")))
+                      .drop("previous"), "steps")
+    steps = stored(requests.where("page is not null").groupBy("page", "endpoint").agg(F.count("*").alias("n")), "step-counts")
+    leaving = stored(steps.groupBy("page").agg(F.sum("n").alias("n_leaving")), "pages")
+    chances = steps.join(leaving, "page").select("page", "endpoint", F.log(F.col("n_leaving") / F.col("n")).alias("surprise"))
+    visits = _visits(requests.join(stored(chances, "chances"), ["page", "endpoint"], "left"), gap_seconds, block_hours)
+    return visits.where("n > 1").select("ip_address", F.col("start").alias("session_start"), (F.col("n") - 1).alias("n_steps"),
+                                        (F.col("surprise") / (F.col("n") - 1)).alias("surprise"))

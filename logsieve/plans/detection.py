@@ -10,6 +10,7 @@ immutable; ``train_detector`` refits and replaces the saved copy).
 from __future__ import annotations
 
 import os
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +21,16 @@ from logsieve.operators import detector as det
 from logsieve.operators import features as feat
 from logsieve.plans.parsing import parsed_access_lines, training_entries, training_rows
 from logsieve.session import new_work_dir
-from logsieve.sources.sinks import write_batch, write_text_lines
+from logsieve.sources.sinks import stored, write_batch, write_text_lines
 
 _SAVED: dict[tuple[str, str], str] = {}
 _LOADED: dict[tuple[str, str], det.Detector] = {}
 
 ANOMALY_COLUMNS = ["line_id", "score", "response_code", "endpoint", "method", "ip_address"]
 
+#: What anomalies may have in common.
+TRAITS = ("ip_address", "user_id", "method", "endpoint", "protocol")
+
 
 def _key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     return spark.sparkContext.applicationId, os.path.abspath(data_dir)
@@ -282,3 +286,37 @@ def anomaly_rate_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return (rows.groupBy("hour")
                 .agg(F.count(F.lit(1)).alias("n"), F.count_if("anomalous").alias("n_anomalies"))
                 .withColumn("rate", F.col("n_anomalies") / F.col("n")))
+
+
+def _traits(df: DataFrame) -> DataFrame:
+    """A row for every value of one of TRAITS, every two values together, and the row as a whole (all texts empty)."""
+    none = F.lit("")
+
+    def trait(*fields: str):
+        named = [x for f in fields for x in (F.lit(f), F.col(f))] + [none] * (4 - 2 * len(fields))
+        return F.struct(*[x.alias(name) for x, name in zip(named, ("field_1", "value_1", "field_2", "value_2"))])
+
+    found = [trait(*fields) for n in (0, 1, 2) for fields in combinations(TRAITS, n)]
+    return df.select(F.inline(F.array(*found)))
+
+
+def explain_anomalies(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    """Clients, pages and other traits, alone or two together, that at least ``share`` of all anomalies have.
+
+    ``lift`` says how many times as many anomalies there are among requests with them as among all. The anomalies, which are few,
+    choose the traits; requests are only counted for these.
+    """
+    scored = scored_access_lines(spark, data_dir)
+    anomalous = _traits(_one_per_line(det.anomalies(scored), ["line_id", *TRAITS]))
+    names = anomalous.columns
+    found = stored(anomalous.groupBy(*names).agg(F.count("*").alias("n_anomalies")), "traits")
+    total = found.where("field_1 = ''").first()
+    n_anomalies = total.n_anomalies if total else 0
+    # Each of the 16 kinds of traits has at most 1 / share rows here, so the table is small enough for every task.
+    common = F.broadcast(found.where(F.col("n_anomalies") >= share * n_anomalies))
+    requests = _traits(_one_per_line(scored, ["line_id", *TRAITS])).join(common, names)
+    counted = stored(requests.groupBy(*names, "n_anomalies").agg(F.count("*").alias("n_requests")), "explained")
+    whole = counted.where("field_1 = ''").first()
+    usual = whole.n_anomalies / whole.n_requests if whole else 1.0
+    return counted.where("field_1 != ''").select(
+        *names, "n_requests", "n_anomalies", (F.col("n_anomalies") / F.col("n_requests") / F.lit(usual)).alias("lift"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsieve.operators import retrieval as r
+from logsieve.operators.ordering import with_previous
 from logsieve.session import new_work_dir
 from logsieve.sources import search
 from logsieve.sources.quarantine import write_split
@@ -138,3 +139,22 @@ def busiest_polls(spark: SparkSession, data_dir: str, n: int = 10, cap: int = r.
     w = Window.orderBy(F.col("n_matched").desc(), F.col("window_start"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "window_start",
                       "n_matched", "n_returned", "n_dropped")
+
+
+def poll_gaps(spark: SparkSession, data_dir: str, seconds: int = r.POLL_SECONDS, bucket_seconds: int = 600) -> DataFrame:
+    """Stretches of ingest time that no successful poll covered, and the access documents that arrived in them.
+
+    A poll covers the ``seconds`` before it. Gaps are cut at multiples of ``bucket_seconds``, so that
+    documents meet the gaps of their own bucket only.
+    """
+    polls = search.with_decoded(read_table(spark, data_dir, "search_responses")).where("status = 'ok'")
+    covered = F.col("polled_ts") - F.make_dt_interval(secs=F.lit(seconds))
+    gaps = (with_previous(polls.select("polled_ts").distinct(), "polled_ts", "polled_ts")
+            .select(F.col("previous").alias("gap_start"), covered.alias("gap_end")).where("gap_start < gap_end"))
+    bucket = lambda at: F.floor(F.unix_seconds(at) / bucket_seconds)
+    pieces = gaps.select("*", F.explode(F.sequence(bucket("gap_start"), bucket("gap_end"))).alias("bucket"))
+    docs = (_docs(spark, data_dir).where(F.col("log_type") == r.ACCESS_LOG).select("doc_id", "ingested_ts").distinct()
+            .withColumn("bucket", bucket("ingested_ts")))
+    missed = (docs.join(pieces, "bucket").where("gap_start <= ingested_ts and ingested_ts < gap_end")
+              .groupBy("gap_start").agg(F.count("*").alias("n")))
+    return gaps.join(missed, "gap_start", "left").select("gap_start", "gap_end", F.coalesce("n", F.lit(0)).alias("n_documents"))

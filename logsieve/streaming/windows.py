@@ -35,8 +35,8 @@ def update_windows(added: DataFrame, root: str, batch_id: int, combine: Callable
     hours = [r.hour for r in added.select(_hour()).distinct().collect()]
     if hours:
         # Only the folders of these hours are listed and read.
-        reached = spark.read.schema(added.schema).parquet(*[f"{parts}/hour={hour}" for hour in hours])
-        replace(combine(reached).select("*", _hour()), f"{root}/results")
+        reached = spark.read.schema(added.schema).option("basePath", parts).parquet(*[f"{parts}/hour={hour}" for hour in hours])
+        replace(combine(reached.select(added.columns)).select("*", _hour()), f"{root}/results")
 
 
 def read_windows(spark: SparkSession, root: str, schema: str) -> DataFrame:

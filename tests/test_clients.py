@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections import Counter, defaultdict
 from statistics import median
 
@@ -39,3 +40,37 @@ def test_sessions(spark, sf001):
                 visit = []
             visit.append(request)
     assert sorted(map(tuple, clients.client_sessions(spark, sf001).collect())) == sorted(want)
+
+
+def test_unusual_visits(spark, sf001):
+    visits = []
+    for ip, found in _requests(spark, sf001, "gateway_lines").items():
+        for before, request in zip([None, *found], found):
+            if before is None or request[0] - before[0] > dt.timedelta(minutes=30):
+                visits.append((ip, request[0], []))
+            visits[-1][2].append(request[2])
+    steps = Counter(step for _, _, pages in visits for step in zip(pages, pages[1:]))
+    leaving = Counter()
+    for (page, _), n in steps.items():
+        leaving[page] += n
+    want = {}
+    for ip, start, pages in visits:
+        taken = list(zip(pages, pages[1:]))
+        if taken:
+            want[ip, start] = (len(taken), sum(-math.log(steps[s] / leaving[s[0]]) for s in taken) / len(taken))
+    got = clients.unusual_visits(spark, sf001).collect()
+    assert len(got) == len(want)
+    for r in got:
+        n, surprise = want[r.ip_address, r.session_start]
+        assert r.n_steps == n and math.isclose(r.surprise, surprise, abs_tol=1e-9)
+
+
+def test_a_visit_without_choices_is_no_surprise(spark, scratch):
+    # Made-up visits: every page left leads to the same next page; one client only ever asks once.
+    asked = [("10.0.0.1", "08:00:00", "/"), ("10.0.0.1", "08:10:00", "/a"), ("10.0.0.1", "08:40:00", "/"), ("10.0.0.1", "09:10:01", "/b"),
+             ("10.0.0.2", "08:00:00", "/")]
+    rows = [(i, "f", i, dt.datetime(2025, 3, 3), f'{ip} - - [03/Mar/2025:{at} +0000] "GET {page} HTTP/1.1" 200 5')
+            for i, (ip, at, page) in enumerate(asked)]
+    spark.createDataFrame(rows + rows[:2], ACCESS_LINES).write.parquet(f"{scratch}/gateway_lines.parquet")
+    got = clients.unusual_visits(spark, scratch).collect()
+    assert [(r.ip_address, r.n_steps, r.surprise) for r in got] == [("10.0.0.1", 2, 0.0)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections import Counter
 
@@ -192,6 +193,28 @@ def test_training_drift_counts_each_value(spark, sf001):
         assert math.isclose(sum(r.train_share for r in rows if r.feature == f), 1.0)
 
 
+def test_anomalies_are_explained_by_what_they_share(spark, sf001):
+    requests = {r.line_id: r for r in detection.parsed_access_lines(spark, sf001).collect()}
+    anomalous = {r.line_id for r in detection.anomaly_scores(spark, sf001).where("score > 100").collect()}
+    seen, found = Counter(), Counter()
+    for line_id, r in requests.items():
+        single = [(f, r[f]) for f in detection.TRAITS]
+        for traits in [(s, ("", "")) for s in single] + list(itertools.combinations(single, 2)):
+            seen[sum(traits, ())] += 1
+            found[sum(traits, ())] += line_id in anomalous
+    usual = len(anomalous) / len(requests)
+    for share in (0.01, 0.2):
+        got = {tuple(r)[:4]: tuple(r)[4:] for r in detection.explain_anomalies(spark, sf001, share).collect()}
+        assert got == {t: (seen[t], n, pytest.approx(n / seen[t] / usual)) for t, n in found.items() if n and n >= share * len(anomalous)}
+
+
+def test_nothing_to_explain_without_anomalies(spark, sf001, scratch):
+    for table in ("train_lines", "access_lines"):
+        rows = spark.read.parquet(f"{sf001}/{table}.parquet")
+        (rows if table == "train_lines" else rows.limit(0)).write.parquet(f"{scratch}/{table}.parquet")
+    assert detection.explain_anomalies(spark, scratch).collect() == []
+
+
 def test_training_drift_keeps_leading_zeros(spark, scratch):
     line = '10.0.0.1 - - [02/Mar/2025:08:15:30 ] "GET / HTTP/1.1" 099 5'
     spark.createDataFrame([(1, line)], "line_id bigint, value string").write.parquet(f"{scratch}/train_lines.parquet")

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import re
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
 from logsieve.functions.alerts import alert_columns, alert_line
+from logsieve.plans import alerts, retrieval
+from logsieve.schemas import APP_LOG_LINES, SEARCH_RESPONSES, SHIPPED_DOCS
 from logsieve.sources import search
 
 # Made-up search responses: valid, escaped Unicode, truncated, failed, no hits.
@@ -84,3 +89,54 @@ def test_validity_is_judged_by_the_json_alone(spark):
     invalid = ['{"hits": {}} x', "{'hits': {}}", '{"hits": {', "", '{"a": NaN}', "{}, {}"]
     rows = search.with_decoded(spark.createDataFrame([(b,) for b in valid + invalid], "body string"))
     assert {r.body: r.status for r in rows.collect()} == dict.fromkeys(valid, "ok") | dict.fromkeys(invalid, "invalid")
+
+
+def _traces(lines):
+    """Plain count of errors by (logger, trace) over {(file, line number): text}."""
+    records, faults = [], defaultdict(list)
+    for (path, _), value in sorted(lines.items()):
+        stamp = re.match(r"(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}) - ", value, re.A)
+        try:
+            at = dt.datetime.strptime(stamp[1], "%Y-%m-%d %H:%M:%S,%f") if stamp else None
+        except ValueError:
+            at = None
+        if at:
+            records.append((path, at, [value]))
+        elif records and records[-1][0] == path:
+            records[-1][2].append(value)
+    for _, at, found in records:
+        error = re.match(r".{23} - ([^ ]+) - ERROR - ", found[0], re.S)
+        if error:
+            frames = [line.rstrip("\r") for line in found if line[:1] in (" ", "\t") and line.strip(" \t\r")]
+            faults[error[1], "\n".join(frames)].append((at, "\n".join(found)))
+    return faults
+
+
+def test_errors_are_grouped_by_trace(spark, sf01, data_root, scratch):
+    # Made-up lines: no record yet, an impossible date, a cause, a blank line, carriage returns, an error without a trace.
+    t = "2025-03-05 08:00:0"
+    made = ["\tat lost", f"{t}1,000 - app - ERROR - x", "\tat a\r", "Caused by: y", "", "  \r", "    at b\r\r", "2025-02-31 08:00:00,000 - app - ERROR - z",
+            f"{t}2,000 - app - ERROR - w\r", f"{t}3,000 - my app - ERROR - v", f"{t}4,500 - app - ERROR - x2", "\tat a", "    at b", f"{t}5,000 - app - INFO - ", "\tat c"]
+    rows = [("f", i, dt.datetime(2025, 3, 5), v) for i, v in enumerate(made)]
+    spark.createDataFrame(rows + rows[2:5], APP_LOG_LINES).write.parquet(f"{scratch}/app_log_lines.parquet")
+    for folder in (scratch, sf01, os.path.join(data_root, "odd")):
+        lines = spark.read.parquet(f"{folder}/app_log_lines.parquet").collect()
+        want = _traces({(r.file_path, r.line_no): r.value for r in lines})
+        got = alerts.error_traces(spark, folder).collect()
+        assert {(r.logger, r.trace): (r.n_errors, r.first_ts, r.last_ts) for r in got} == {
+            k: (len(found), min(found)[0], max(found)[0]) for k, found in want.items()}
+        assert len(got) == len(want) and all(r.example in {text for _, text in want[r.logger, r.trace]} for r in got)
+        assert folder != scratch or {r.trace: r.n_errors for r in got} == {"\tat a\n    at b": 2, "": 1}
+
+
+def test_gaps_between_polls(spark, scratch):
+    # Made-up polls: touching ones, one that failed, one repeated; documents at both ends of the gap.
+    start = dt.datetime(2025, 3, 5, 8)
+    at = lambda seconds: start + dt.timedelta(seconds=seconds)
+    polls = [(1, at(0), 200, "{}"), (2, at(10), 200, "{}"), (3, at(500), 500, None), (4, at(2000), 200, "{}"), (5, at(2000), 200, "{}"), (6, at(3000), 200, "{")]
+    docs = [(i, "m", None, at(s), None, kind, "h") for i, (s, kind) in enumerate(
+        [(9, "access_log"), (10, "access_log"), (700, "access_log"), (700, "ACCESS_LOG"), (1989, "access_log"), (1990, "access_log"), (2500, "access_log")])]
+    spark.createDataFrame(polls, SEARCH_RESPONSES).write.parquet(f"{scratch}/search_responses.parquet")
+    spark.createDataFrame(docs + docs[:3], SHIPPED_DOCS).write.parquet(f"{scratch}/shipped_docs.parquet")
+    assert [tuple(r) for r in retrieval.poll_gaps(spark, scratch).collect()] == [(at(10), at(1990), 3)]
+    assert retrieval.poll_gaps(spark, scratch, seconds=2000).collect() == []
