@@ -9,7 +9,7 @@ all these counts are grouped aggregates over every row.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from logsieve.llm.common import read, saved
 
-LANGUAGES = ("de", "en", "es", "fr")
+#: Tags that say there is no single known language: undetermined, several, uncoded, no words.
+NO_LANGUAGE = ("und", "mul", "mis", "zxx")
 SLOTS = 1 << 14
 
 #: Parts of a page that aren't its text.
@@ -42,29 +43,46 @@ def first_tag(declared: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(declared, "^\\s*([A-Za-z]+)", 1)), F.lit(""))
 
 
-def train(rows: DataFrame, max_rows: int = 20_000) -> np.ndarray:
-    """Log-probabilities of trigram slots by language, from about ``max_rows`` texts with a declared language.
+def declared_languages(rows: DataFrame, least: int = 5, share: float = 1e-4) -> dict[str, int]:
+    """The languages of a corpus, each with its number of texts: tags declared for ``least`` texts and this share of all."""
+    tagged = saved(rows.where("text is not null").groupBy("declared").agg(F.count("*").alias("n"))
+                   .where(F.length("declared").between(2, 3) & ~F.col("declared").isin(*NO_LANGUAGE)), "declared")
+    total = tagged.agg(F.sum("n")).first()[0] or 0
+    return {r.declared: r.n for r in tagged.where(F.col("n") >= max(least, share * total)).orderBy("declared").collect()}
 
-    The texts are picked by hash. A last column stands for text in no language, in which all slots are alike.
+
+def sample(rows: DataFrame, sizes: dict[str, int], most: int = 5_000) -> DataFrame:
+    """About ``most`` texts of each language, picked by hash; all of them if it has fewer."""
+    below = [x for tag, n in sizes.items() for x in (F.lit(tag), F.lit(int(min(1.0, most / n) * (2 ** 63 - 1024))))]
+    picked = F.xxhash64(*rows.columns).bitwiseAND(2 ** 63 - 1) <= F.create_map(*below)[F.col("declared")]
+    return rows.where(F.col("text").isNotNull() & F.col("declared").isin(*sizes) & picked).select("declared", "text")
+
+
+def train(rows: DataFrame, sizes: dict[str, int]) -> np.ndarray:
+    """Log-probabilities of trigram slots by language, in the order of ``sizes``.
+
+    A last column stands for text in none of these languages: any trigram may occur in it, and those that
+    the languages use somewhat more often. So a related language doesn't pass for a known one, yet text that mixes two known ones does.
     """
-    known = rows.where(F.col("declared").isin(*LANGUAGES) & F.col("text").isNotNull())
-    share = min(1.0, max_rows / max(1, known.count()))
-    picked = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    languages = list(sizes)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = np.zeros((len(LANGUAGES), SLOTS), np.int64)
+        table = np.zeros((len(languages), SLOTS), np.int64)
         for batch in batches:
             for declared, text in batch.itertuples(index=False):
-                table[LANGUAGES.index(declared)] += np.bincount(trigrams(text), minlength=SLOTS)
+                table[languages.index(declared)] += np.bincount(trigrams(text), minlength=SLOTS)
         language, slot = table.nonzero()
         yield pd.DataFrame({"language": language, "slot": slot, "n": table[language, slot]})
 
-    counted = (picked.select("declared", "text").mapInPandas(count, "language int, slot int, n bigint")
-               .groupBy("language", "slot").agg(F.sum("n").alias("n")).toPandas())
-    table = np.full((SLOTS, len(LANGUAGES) + 1), 0.5)
-    table[counted["slot"], counted["language"]] += counted["n"]
-    table[:, -1] = 1
-    return np.log(table / table.sum(0)).astype(np.float32)
+    table = np.zeros((SLOTS, len(languages)))
+    if languages:
+        counted = (sample(rows, sizes).mapInPandas(count, "language int, slot int, n bigint")
+                   .groupBy("language", "slot").agg(F.sum("n").alias("n")).toPandas())
+        table[counted["slot"], counted["language"]] += counted["n"]
+    # A little is left for trigrams that the sample doesn't hold, whatever its size.
+    table = 0.97 * table / np.maximum(1, table.sum(0)) + 0.03 / SLOTS
+    other = 0.1 * table.sum(1) / max(1, len(languages)) + 0.9 / SLOTS
+    return np.log(np.column_stack([table, other / other.sum()])).astype(np.float32)
 
 
 def likelihoods(rows: DataFrame, model: np.ndarray, most: float = 50.0) -> DataFrame:
@@ -93,46 +111,50 @@ def likelihoods(rows: DataFrame, model: np.ndarray, most: float = 50.0) -> DataF
 def identify(rows: DataFrame, weight: float = 10.0, least: float = 0.5) -> DataFrame:
     """Adds language, confidence and kept to ``rows`` (any ids, text, declared, host, suffix).
 
+    The languages are those the corpus declares often enough (see ``declared_languages``).
     ``weight`` is how many texts a suffix counts for in a host's prior, and the
-    corpus in a suffix's. Rows without a letter are in no language and aren't
+    corpus in a suffix's. Rows without a letter or in another language have no language and aren't
     kept, nor are those whose best language has a probability under ``least``.
     Missing declarations, hosts and suffixes are values of their own.
     """
     ids = [c for c in rows.columns if c not in ("text", "declared", "host", "suffix")]
     rows = rows.select(*ids, "text", first_tag(F.col("declared")).alias("declared"),
                        F.coalesce("host", F.lit("")).alias("host"), F.coalesce("suffix", F.lit("")).alias("suffix"))
-    fitted = saved(likelihoods(rows, train(rows)), "likelihoods")
-
-    places = range(len(LANGUAGES))
-    best = F.array_position("fit", F.array_max(F.slice("fit", 1, len(LANGUAGES))))
-    counts = [F.count_if(best == i + 1).alias(f"n{i}") for i in places]
-
-    def smoothed(counted: DataFrame, parent: list[Column], name: str) -> DataFrame:
-        """Replaces the counts by shares, drawn towards the parent's."""
-        total = sum((F.col(f"n{i}") for i in places), F.lit(weight))
-        shares = F.array(*[(F.col(f"n{i}") + weight * parent[i]) / total for i in places])
-        return counted.select(*[c for c in counted.columns if c not in {f"n{i}" for i in places}], shares.alias(name))
-
-    overall = fitted.agg(*counts).first()
-    size = sum(overall) or 1
-    corpus = [F.lit((n + 1) / (size + len(LANGUAGES))) for n in overall]
-    by_host = saved(fitted.groupBy("suffix", "host").agg(*counts), "hosts")
-    suffixes = smoothed(by_host.groupBy("suffix").agg(*[F.sum(f"n{i}").alias(f"n{i}") for i in places]), corpus, "above")
-    hosts = smoothed(by_host.join(suffixes, "suffix"), [F.col("above")[i] for i in places], "prior").drop("above")
-
-    # How often each declaration stands on texts of each language.
-    declared = fitted.groupBy("declared").agg(*counts, F.count("*").alias("n"))
-    n_rows = max(1, fitted.count())
-    declared = declared.select("declared", F.array(*[
-        (F.col(f"n{i}") + weight * F.col("n") / n_rows) / (overall[i] + weight) for i in places]).alias("declares"))
-
-    joint = [F.col("fit")[i] + F.log(F.col("prior")[i]) + F.log(F.col("declares")[i]) for i in places]
-    joint.append(F.col("fit")[len(LANGUAGES)] + F.lit(float(np.log(1e-3))))
+    sizes = declared_languages(rows)
+    n_classes = len(sizes) + 1  # the last one is text in none of the languages
+    best = F.coalesce(F.array_position("fit", F.array_max("fit")), F.lit(0))
+    fitted = saved(likelihoods(rows, train(rows, sizes)).withColumn("best", best), "likelihoods")
+
+    def counted(*by: str) -> DataFrame:
+        """For each group an array with the number of its texts in each class."""
+        found = (fitted.groupBy(*by, "best").agg(F.count("*").alias("n")).groupBy(*by)
+                 .agg(F.map_from_entries(F.collect_list(F.struct("best", "n"))).alias("found")))
+        classes = F.array(*[F.lit(i + 1).cast("bigint") for i in range(n_classes)])
+        return found.select(*by, F.transform(classes, lambda i: F.coalesce(F.col("found")[i], F.lit(0))).alias("n"))
+
+    def smoothed(parent: str | Column) -> Column:
+        """A group's counts as shares, drawn towards the parent's."""
+        size = F.aggregate("n", F.lit(weight), lambda total, n: total + n)
+        return F.zip_with("n", parent, lambda n, share: (n + weight * share) / size)
+
+    def array(values: Iterable[float]) -> Column:
+        return F.array(*[F.lit(float(v)) for v in values])
+
+    overall = np.array(counted().first().n)
+    corpus = array((overall + 1) / (overall.sum() + n_classes))
+    suffixes = counted("suffix").select("suffix", smoothed(corpus).alias("above"))
+    hosts = saved(counted("suffix", "host").join(suffixes, "suffix").select("suffix", "host", smoothed("above").alias("prior")), "hosts")
+
+    # How often each declaration stands on texts of each class.
+    usual = F.aggregate("n", F.lit(0.0), lambda total, n: total + n) * (weight / max(1, overall.sum()))
+    declared = saved(counted("declared").select("declared", F.zip_with(
+        "n", array(overall + weight), lambda n, size: (n + usual) / size).alias("declares")), "declarations")
+
     fused = (fitted.join(hosts, ["suffix", "host"]).join(declared, "declared")
-             .withColumn("joint", F.array(*joint)).withColumn("top", F.array_max("joint")))
+             .withColumn("joint", F.zip_with("fit", F.zip_with("prior", "declares", lambda p, d: F.log(p * d)), lambda x, y: x + y))
+             .withColumn("top", F.array_max("joint")))
     confidence = 1 / F.aggregate("joint", F.lit(0.0), lambda total, x: total + F.exp(x - F.col("top")))
-    place = F.array_position("joint", F.col("top")).cast("int")
-    language = F.when(place <= len(LANGUAGES), F.element_at(F.array(*map(F.lit, LANGUAGES)), F.least(place, F.lit(len(LANGUAGES)))))
+    language = F.get(F.array(*map(F.lit, sizes), F.lit(None).cast("string")), F.array_position("joint", F.col("top")) - 1)
     return fused.select(*ids, language.alias("language"), confidence.alias("confidence"),
                         F.coalesce(language.isNotNull() & (confidence >= least), F.lit(False)).alias("kept"))
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 
 from logsieve.llm import boosting, quality
 from logsieve.llm.chat import rotate
-from logsieve.llm.language import document_evidence, identify, page_evidence
+from logsieve.llm.language import document_evidence, identify, page_evidence, sample
 from logsieve.llm.mixing import mix, mixed_documents
 from logsieve.llm.packing import Packer, pack
 
@@ -103,6 +104,29 @@ def test_trees_keep_to_their_directions():
     assert (np.diff(trees.score(line)) >= -1e-12).all()
 
 
+def test_counts_equal_a_plain_count(docs, texts):
+    for r in quality.statistics(docs).collect():
+        text = texts[r.doc_id] or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = Counter(zip(words, words[1:], words[2:]))
+        covered = {at + k for at in range(len(words) - 2) if windows[tuple(words[at:at + 3])] > 1 for k in range(3)}
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(covered))
+
+
+def test_empty_tables_and_repeated_rows(spark, docs, no_docs, vocabulary):
+    turns = spark.createDataFrame([], "conv_id bigint, turn bigint, role string, text string")
+    labels = spark.createDataFrame([], "doc_id bigint, quality int")
+    assert pack(no_docs, vocabulary + ".tiktoken").collect() == mix(no_docs).collect() == rotate(turns).collect() == []
+    assert quality.judge(quality.statistics(no_docs), quality.train(quality.statistics(no_docs), labels)).collect() == []
+    twice = docs.union(docs)
+    assert pack(twice, vocabulary + ".tiktoken").agg(F.sum("length")).first() == (2 * pack(docs, vocabulary + ".tiktoken").agg(F.sum("length")).first()[0],)
+    assert quality.statistics(twice).count() == 2 * docs.count()
+    assert mix(twice).agg(F.sum("size")).first()[0] == 2 * mix(docs).agg(F.sum("size")).first()[0]
+    assert identify(document_evidence(twice)).count() == 2 * docs.count()
+
+
 def test_quality_verdicts(spark, docs):
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
     stats = quality.statistics(docs)
@@ -128,6 +152,26 @@ def test_languages(spark):
     assert identify(document_evidence(docs.limit(0))).collect() == []
 
 
+def test_languages_are_those_the_corpus_declares(spark):
+    # Made-up texts in five languages, one of which is never declared, and a tag too rare to learn from.
+    words = {"en": "the of and that with this from they have which", "de": "der die und nicht mit ein auch sich werden durch",
+             "pt": "não uma você isso também está são muito então pelo", "fi": "että hän mutta kuin olen tämä sitten niin myös joka",
+             "es": "los las del que una por con para como pero"}
+    rng = np.random.default_rng(4)
+    rows = [(i, " ".join(rng.choice(words[lang].split(), 40)), None if lang == "fi" else lang, "h") for i, lang in enumerate(list(words) * 20)]
+    rows += [(900, "kun en hen dat nog", "nl", "h"), (901, " ".join(rng.choice(words["pt"].split(), 40)), "und", "h")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    got = {r.doc_id: r for r in identify(document_evidence(docs)).collect()}
+    for i, lang in enumerate(list(words) * 20):
+        assert (got[i].language, got[i].kept) == ((None, False) if lang == "fi" else (lang, True))
+    assert got[901].language == "pt" and got[900].language != "nl"
+
+
+def test_a_sample_is_never_empty(spark):
+    rows = spark.range(40_000).selectExpr("id as doc_id", "'a text' as text", "'en' as declared")
+    assert 700 < sample(rows, {"en": 40_000}, most=1000).count() < 1300
+
+
 def test_page_evidence(spark):
     page = '<html class="x" lang="de-AT"><head><title>t</title></head><script>var a;</script><p>Guten <b>Tag</b></p></html>'
     pages = spark.createDataFrame([(1, "https://www.Example.org:80/a?b", page), (2, None, None)], "page_id bigint, url string, html string")
