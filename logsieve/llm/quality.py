@@ -75,9 +75,11 @@ def features(counts: pd.DataFrame) -> np.ndarray:
 
 
 def train(stats: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Trees | None:
-    """Trees fitted on at most ``max_rows`` labelled documents, picked by hashed id; None without both classes."""
-    rows = (stats.join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
-            .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_rows).toPandas())
+    """Trees fitted on about ``max_rows`` labelled documents, picked by hash, or all if there are fewer; None without both classes."""
+    labelled = labels.where("quality is not null").select("doc_id", "quality")
+    share = min(1.0, max_rows / max(1, labelled.count()))
+    picked = labelled.where(F.xxhash64("doc_id").bitwiseAND(2 ** 63 - 1) <= int(share * (2 ** 63 - 1024)))
+    rows = stats.join(picked, "doc_id").orderBy("doc_id", "quality").toPandas()
     if rows["quality"].nunique() < 2:
         return None
     return fit(features(rows), rows["quality"].to_numpy(float), np.array(list(FEATURES.values())))
