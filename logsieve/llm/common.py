@@ -50,6 +50,17 @@ def saved(df: DataFrame, name: str, options: dict[str, str] | None = None) -> Da
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_rest(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns ``used`` and ``rest``, a struct of all others, whose names can't clash with any new ones there."""
+    others = [c for c in docs.columns if c not in used]
+    return docs.select(*used, (F.struct(*others) if others else F.lit(None)).alias("rest"))
+
+
+def put_back(columns: list[str], **new: Column) -> list[Column]:
+    """What selects ``columns`` again after ``with_rest``; ``new`` are those that were used or have changed."""
+    return [(new[c] if c in new else F.col("rest")[c]).alias(c) for c in columns]
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Runs what it encloses with another value of a session setting."""

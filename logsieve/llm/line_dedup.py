@@ -1,9 +1,9 @@
 """Line deduplication by a deletion-neighbourhood join, in DataFrame functions only.
 
-Two lines count as copies if dropping at most one word from each makes them
-equal: a word may be changed, added, left out or moved. Each line emits a hash of itself and of
-every variant with one word missing; lines that share a hash are compared word by word,
-and the earliest one stays. In a short line one word is much of what it says, so short lines
+Two lines count as copies if their edit distance is at most one word, which may be changed, added or
+left out. Each line emits a hash of itself and of every variant with one word missing. Lines whose variants at
+the same place are equal differ in that word; a variant equal to a whole line has one word more. Such lines are compared
+word by word, and the earliest one stays. In a short line one word is much of what it says, so short lines
 count as copies only if all their words are equal; their ids show that without any variants.
 
 Since an edit leaves one half of a line as it was, only lines that share a half with a
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.llm.common import read, saved
+from logsieve.llm.common import put_back, read, saved, with_rest
 
 #: Words per block of a running combination; it keeps the work on very long lines in proportion to their length.
 BLOCK = 256
@@ -51,7 +51,7 @@ def halves(words: Column) -> Column:
         return F.array(F.xxhash64(F.lit(0), k, F.slice(words, 1, k)), F.xxhash64(F.lit(1), k, F.slice(words, n - k + 1, k)))
 
     half = F.floor(n / 2).cast("int")
-    # A line with one more word may have a half one word longer; a move costs a word on both sides.
+    # A line with one more word may have a half one word longer.
     return F.array_distinct(F.concat(both_ends(half), both_ends(half - 1)))
 
 
@@ -118,10 +118,16 @@ def repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
                   .withColumn("n_words", F.size("words")), "suspects")
 
     keyed = saved(variants(words), "variants")
-    earliest = saved(keyed.groupBy("key").agg(F.min(F.struct("first", "slot")).alias("early"), F.count("*").alias("n"))
+    earliest = saved(keyed.groupBy("key", "slot").agg(F.min("first").alias("other"), F.count("*").alias("n"))
                      .where("n > 1").drop("n"), "earliest")
-    pairs = (keyed.join(earliest, "key").where(F.col("early.first") < F.col("first"))
-             .groupBy("first", F.col("early.first").alias("other")).agg(F.min(F.struct("slot", F.col("early.slot").alias("other"))).alias("slots")))
+    changed = keyed.join(earliest, ["key", "slot"]).where("other < first").select(
+        "first", "other", F.struct("slot", F.col("slot").alias("other")).alias("slots"))
+    whole = saved(keyed.where("slot < 0").groupBy("key").agg(F.min("first").alias("whole")), "whole-lines")
+    longer = saved(keyed.where("slot >= 0").join(whole, "key").select("first", "slot", "whole"), "longer-lines")
+    added = longer.where("whole < first").select("first", "whole", F.struct("slot", F.lit(-1).alias("other")))
+    left_out = (longer.where("first < whole").groupBy("whole").agg(F.min(F.struct("first", "slot")).alias("early"))
+                .select("whole", "early.first", F.struct(F.lit(-1).alias("slot"), F.col("early.slot").alias("other"))))
+    pairs = changed.union(added).union(left_out).groupBy("first", "other").agg(F.min("slots").alias("slots"))
     near = (pairs.join(words.select("first", "words"), "first")
             .join(words.select(F.col("first").alias("other"), F.col("words").alias("other_words")), "other")
             .where(without_word(F.col("words"), F.col("slots.slot")) == without_word(F.col("other_words"), F.col("slots.other")))
@@ -132,16 +138,18 @@ def repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
-    """``docs`` with the remaining text, n_lines and n_removed. Null texts stay null and count no line.
+    """``docs`` with the remaining text, n_lines and n_removed, which replace columns of these names.
 
-    Only equal rows may share an id; they count as one document and all stay.
+    Null texts stay null and count no line. Only equal rows may share an id; they count as one document and all stay.
     """
+    columns = [c for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
+    docs = with_rest(docs, "doc_id", "text")
     gone = repeated_lines(docs, min_words).groupBy(F.col("doc_id").alias("gone_id")).agg(F.collect_set("pos").alias("gone"))
     cut = docs.join(gone, F.col("doc_id") == F.col("gone_id"), "left").withColumn("found_lines", F.split("text", "\n"))
     # References inside the function are to columns, which are worked out once and not for every line.
     rest = F.transform(F.array_except(F.sequence(F.lit(0), F.size("found_lines") - 1), F.col("gone")),
                        lambda i: F.get("found_lines", i))
-    return cut.select(*[c for c in docs.columns if c != "text"],
+    return cut.select(*put_back(columns, doc_id=F.col("doc_id")),
                       F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")).alias("text"),
                       F.when(F.col("text").isNull(), 0).otherwise(F.size("found_lines")).alias("n_lines"),
                       F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("n_removed"))
@@ -154,6 +162,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fresh_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated lines and without the documents of which nothing is left."""
-    return (without_repeated_lines(docs).where("n_removed = 0 or trim(text) != ''")
-            .withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("bigint"))
-            .select(*docs.columns))
+    left = without_repeated_lines(with_rest(docs, "doc_id", "text")).where("n_removed = 0 or trim(text) != ''")
+    new = {"doc_id": F.col("doc_id"), "text": F.col("text")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("rest.n_chars")).cast("bigint")
+    return left.select(*put_back(docs.columns, **new))

@@ -13,7 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logsieve.llm.common import WORD, n_words, read, saved
+from logsieve.llm.common import WORD, n_words, put_back, read, saved, with_rest
+
+#: Columns that ``mix`` adds, its working columns included.
+ADDED = ("size", "key", "source_size", "weight", "limit", "level", "target", "passes", "rest_words", "cut_source", "cut_key", "cut_share", "part")
 
 #: Documents per key range, the most that one running sum orders.
 RANGE_ROWS = 50_000
@@ -61,21 +64,21 @@ def cuts(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float =
     by_range = rows.groupBy("source", "range").agg(F.sum("size").alias("words"))
     budgets = targets(by_range.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, most)
     budgets = budgets.withColumn("passes", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-                                 ).withColumn("rest", F.floor("target") - F.col("passes") * F.col("source_size"))
+                                 ).withColumn("rest_words", F.floor("target") - F.col("passes") * F.col("source_size"))
     budgets = saved(budgets, "budgets")
 
     def crossing(sums: DataFrame, order: str) -> DataFrame:
         """The one row of each source in which the running sum reaches the rest of its budget."""
         before = F.sum("words").over(Window.partitionBy("source").orderBy(order)) - F.col("words")
-        return sums.withColumn("before", F.col("start") + before).where("before < rest and rest <= before + words")
+        return sums.withColumn("before", F.col("start") + before).where("before < rest_words and rest_words <= before + words")
 
     of_source = F.col("b.source").eqNullSafe(F.col("r.source"))
     last = crossing(by_range.alias("r").join(budgets.alias("b"), of_source)
-                    .select("r.*", "rest", F.lit(0).alias("start")), "range")
+                    .select("r.*", "rest_words", F.lit(0).alias("start")), "range")
     inside = (rows.alias("r").join(last.alias("b"), of_source & (F.col("r.range") == F.col("b.range")))
-              .groupBy("r.source", "key", "rest", F.col("before").alias("start")).agg(F.sum("size").alias("words")))
+              .groupBy("r.source", "key", "rest_words", F.col("before").alias("start")).agg(F.sum("size").alias("words")))
     cut = crossing(inside, "key").select("source", F.col("key").alias("cut_key"),
-                                         ((F.col("rest") - F.col("before")) / F.col("words")).alias("cut_share"))
+                                         ((F.col("rest_words") - F.col("before")) / F.col("words")).alias("cut_share"))
     # Written, so that Spark knows how small it is and needn't shuffle documents by source to meet it.
     return saved(budgets.alias("b").join(cut.alias("r"), of_source, "left").select(
         "b.*", F.coalesce("cut_key", F.lit(-1)).alias("cut_key"), F.coalesce("cut_share", F.lit(0.0)).alias("cut_share")), "cuts")
@@ -85,8 +88,9 @@ def mix(docs: DataFrame, **how) -> DataFrame:
     """``docs`` with source_size, target, passes (whole copies taken) and part (leading words of one more copy).
 
     Null texts have no words. A null source is a source of its own. Documents
-    with equal ids share one key, and the cut takes an equal share of each.
+    with equal ids share one key, and the cut takes an equal share of each. Columns of ``docs`` named in ADDED are left out.
     """
+    docs = docs.drop(*ADDED)
     found = cuts(docs, **how).withColumnRenamed("source", "cut_source")
     part = (F.when(F.col("key") < F.col("cut_key"), F.col("size"))
             .when(F.col("key") == F.col("cut_key"), F.round(F.col("size") * F.col("cut_share")).cast("bigint")).otherwise(0))
@@ -104,10 +108,9 @@ def mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, **how) -> DataFrame:
     """The mixed corpus itself: whole copies as often as taken, and the document at each cut up to its last word taken."""
-    columns = docs.columns
-    mixed = mix(docs, **how)
+    mixed = mix(with_rest(docs, "doc_id", "text", "source"), **how)
     leading = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(f"([\\x20\\x09-\\x0D]*{WORD})"), F.lit(1)), 1, F.col("part").cast("int")), "")
     copies = F.array_repeat(F.col("text"), F.col("passes").cast("int"))
     texts = F.when(F.col("part") > 0, F.concat(copies, F.array(leading))).otherwise(copies)
-    return (mixed.withColumn("text", F.explode(texts))
-            .withColumn("n_chars", F.length("text").cast("bigint")).select(*columns))
+    return mixed.withColumn("text", F.explode(texts)).select(*put_back(
+        docs.columns, doc_id=F.col("doc_id"), text=F.col("text"), source=F.col("source"), n_chars=F.length("text").cast("bigint")))
