@@ -121,18 +121,39 @@ def test_feed_publishes_each_document_once(spark, sf001, scratch, tmp_path_facto
     assert got == sorted(r.message for r in docs.collect())
 
 
-def test_application_entries_folded_across_batches(spark, sf001, scratch, tmp_path_factory):
+@pytest.mark.parametrize("block_lines", [ingest.BLOCK_LINES, 40])
+def test_application_entries_folded_across_batches(spark, sf001, scratch, tmp_path_factory, block_lines):
     # Lines of one entry land in different files, newest file first.
     folder = _split_files(f"{sf001}/app_log_lines.parquet", str(tmp_path_factory.mktemp("ap") / "in"),
                           "line_no", parts=5, shuffle=True)
     path = f"{scratch}/entries"
     for _ in range(2):
-        run_to_end(jobs.application_entries_stream(_stream(spark, folder, APP_LOG_LINES), path, f"{scratch}/work"))
-    got = spark.read.parquet(path).select("file_path", "line_no", "message", "ingested_ts").collect()
+        run_to_end(jobs.application_entries_stream(_stream(spark, folder, APP_LOG_LINES), path, f"{scratch}/work",
+                                                   block_lines=block_lines))
+    got = store.read_entries(spark, path).select("file_path", "line_no", "message", "ingested_ts").collect()
     want = shipping.fold_multiline(spark, sf001).select("file_path", "line_no", "message", "ingested_ts").collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
 
 
+def test_new_lines_reread_only_what_is_around_them(spark, scratch, monkeypatch):
+    # A made-up log whose entries have three lines each, but for a long one over several blocks; four lines come later.
+    long_entry = range(5000, 5400)
+    text = {i: f"entry {i}" if i % 3 == 0 and i - 1 not in long_entry else f"  line {i}" for i in range(9000)}
+    late = {7001: "  late", 5200: "a new entry", 9000: "  at the end", 0: "  no start"}
+    at, folded, fold = dt.datetime(2025, 3, 5), [], ingest.fold_multiline
+    monkeypatch.setattr(ingest, "fold_multiline", lambda lines, **how: (folded.append(lines.count()), fold(lines, **how))[1])
+    parts = [{i: v for i, v in text.items() if i not in late}, *({i: v} for i, v in late.items())]
+    for n, part in enumerate(parts):
+        rows = [("f", i, at + dt.timedelta(days=i // 4000), v) for i, v in part.items()]
+        spark.createDataFrame(rows, APP_LOG_LINES).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        run_to_end(jobs.application_entries_stream(_stream(spark, f"{scratch}/in", APP_LOG_LINES), f"{scratch}/out", f"{scratch}/work", block_lines=100))
+        lines = spark.read.parquet(f"{scratch}/in")
+        got = store.read_entries(spark, f"{scratch}/out").select("file_path", "line_no", "message", "ingested_ts").collect()
+        assert sorted(map(tuple, got)) == sorted(map(tuple, fold(lines).select("file_path", "line_no", "message", "ingested_ts").collect()))
+    assert len(folded) == len(parts) and folded[0] == len(parts[0])
+    assert folded[1] < 110 and folded[2] < 520 and folded[3] < 110 and folded[4] < 110
+
+
 def test_payload_monitor_quarantines_and_counts(spark, sf001, scratch):
     model = detection.saved_detector(spark, sf001)
     root = f"{scratch}/payloads"
