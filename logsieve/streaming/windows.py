@@ -26,17 +26,20 @@ def update_windows(added: DataFrame, root: str, batch_id: int, combine: Callable
     ``combine`` makes the results of windows from all their parts.
     """
     spark, parts = added.sparkSession, f"{root}/parts"
+    hours = [r.hour for r in added.select(_hour()).distinct().collect()]
+    if not hours:
+        return
+    # Each hour is a folder, and a batch that catches up reaches many: several tasks share them.
+    tasks = min(len(hours), spark.sparkContext.defaultParallelism)
 
     def replace(df: DataFrame, path: str, *by: str) -> None:
-        (df.hint("rebalance", "hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (df.repartition(tasks, "hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("hour", *by).parquet(path))
 
     replace(added.select("*", _hour(), F.lit(int(batch_id)).alias("batch_id")), parts, "batch_id")
-    hours = [r.hour for r in added.select(_hour()).distinct().collect()]
-    if hours:
-        # Only the folders of these hours are listed and read.
-        reached = spark.read.schema(added.schema).option("basePath", parts).parquet(*[f"{parts}/hour={hour}" for hour in hours])
-        replace(combine(reached.select(added.columns)).select("*", _hour()), f"{root}/results")
+    # Only the folders of these hours are listed and read.
+    reached = spark.read.schema(added.schema).option("basePath", parts).parquet(*[f"{parts}/hour={hour}" for hour in hours])
+    replace(combine(reached.select(added.columns)).select("*", _hour()), f"{root}/results")
 
 
 def read_windows(spark: SparkSession, root: str, schema: str) -> DataFrame:
