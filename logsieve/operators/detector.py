@@ -31,6 +31,7 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,6 +82,16 @@ class Detector:
         return tables
 
 
+@dataclass
+class _Moved(Detector):
+    """The detector with other centres, to measure distances from."""
+
+    moved: list[list[float]]
+
+    def centers(self) -> list[list[float]]:
+        return self.moved
+
+
 def _label(name: str) -> str:
     return f"__{name}_label"
 
@@ -151,16 +162,21 @@ def _distances(detector: Detector) -> list[Column]:
     return sums
 
 
+def _with_distances(df: DataFrame, detector: Detector) -> tuple[DataFrame, list[str]]:
+    """``df`` with the squared distance to each centre, and the names of those columns."""
+    rows, dists = df, _distances(detector)
+    for name, table in detector.slot_tables.items():
+        rows = rows.join(table, F.col(name) == F.col(_label(name)), "left")
+    names = [f"__d{i}" for i in range(len(dists))]
+    return rows.select(*df.columns, *[d.alias(n) for d, n in zip(dists, names)]), names
+
+
 def score(df: DataFrame, detector: Detector, keep_features: bool = False) -> DataFrame:
     """Adds ``cluster`` (nearest centre, ties to the lower number), ``sq_distance``
     and ``score``; with ``keep_features`` also the encoded feature columns."""
     if keep_features:
         df = feat.featurize(df, detector.features)
-    rows, dists = df, _distances(detector)
-    for name, table in detector.slot_tables.items():
-        rows = rows.join(table, F.col(name) == F.col(_label(name)), "left")
-    tmp = [f"__d{i}" for i in range(len(dists))]
-    rows = rows.select(*df.columns, *[d.alias(t) for d, t in zip(dists, tmp)])
+    rows, tmp = _with_distances(df, detector)
     cluster, best = F.lit(0), F.col(tmp[0])
     for i, t in enumerate(tmp[1:], start=1):
         cluster = F.when(F.col(t) < best, F.lit(i)).otherwise(cluster)
@@ -179,9 +195,33 @@ def center_cells(detector: Detector) -> list[tuple[int, int, float]]:
     return [(k, j, v) for k, c in enumerate(detector.centers()) for j, v in enumerate(c)]
 
 
-def silhouette(featurized_scored: DataFrame, detector: Detector) -> float:
-    """Mean squared-Euclidean silhouette of rows carrying ``cluster``."""
+def silhouette(featurized_scored: DataFrame, detector: Detector, weight: str | None = None) -> float:
+    """Mean squared-Euclidean silhouette of rows carrying ``cluster``.
+
+    ``weight`` names a column that says for how many equal rows each row stands. The result is that of all those rows.
+    """
+    if weight:
+        return _counted_silhouette(featurized_scored, detector, weight)
     evaluator = ClusteringEvaluator(
         featuresCol=detector.kmeans.getFeaturesCol(), predictionCol="cluster",
         metricName="silhouette", distanceMeasure="squaredEuclidean")
     return float(evaluator.evaluate(featurized_scored))
+
+
+def _counted_silhouette(rows: DataFrame, detector: Detector, weight: str) -> float:
+    """The silhouette of rows that each stand for ``weight`` equal ones.
+
+    Spark's evaluator leaves a row's whole weight out of its cluster's mean, but only one row is the row itself. A row's mean
+    squared distance to a cluster is that to the cluster's mean plus the mean squared distance of the cluster's rows to it.
+    """
+    features, n = F.col(detector.kmeans.getFeaturesCol()), F.col(weight)
+    means = rows.groupBy("cluster").agg(Summarizer.mean(features, n).alias("mean")).orderBy("cluster").collect()
+    apart, names = _with_distances(rows, _Moved(detector.features, detector.kmeans, [r["mean"].toArray().tolist() for r in means]))
+    members = [F.col("cluster") == r["cluster"] for r in means]
+    sums = apart.agg(*[F.sum(F.when(m, n)) for m in members], *[F.sum(F.when(m, n * F.col(d))) for m, d in zip(members, names)]).first()
+    sizes, spreads = sums[:len(means)], sums[len(means):]
+    to = [F.col(d) + spread / size for d, spread, size in zip(names, spreads, sizes)]
+    own = F.coalesce(*[F.when(m, t * (size / (size - 1)) if size > 1 else None) for m, t, size in zip(members, to, sizes)])
+    other = F.array_min(F.array(*[F.when(~m, t) for m, t in zip(members, to)]))
+    value = F.when(own != other, (other - own) / F.greatest(own, other)).otherwise(0.0)  # 0 for a row alone in its cluster
+    return float(apart.agg(F.sum(n * value) / F.sum(n)).first()[0])

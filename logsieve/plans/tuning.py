@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from logsieve.operators import detector as det
 from logsieve.operators import features as feat
 from logsieve.plans.parsing import training_rows
+from logsieve.sources.sinks import stored
 
 
 def best_fit(rows: DataFrame, k: int, restarts: int, at_once: int = 8) -> KMeansModel:
@@ -29,26 +30,27 @@ def best_fit(rows: DataFrame, k: int, restarts: int, at_once: int = 8) -> KMeans
 def compare_cluster_counts(spark: SparkSession, data_dir: str, counts: Sequence[int] = range(2, 7), restarts: int = 12) -> DataFrame:
     """Cost and silhouette of the detector with each number of clusters, to choose it by.
 
-    Training rows repeat a lot, so the fits run on the distinct ones, weighted by how often they occur; a silhouette, which
-    leaves each row itself out of its cluster's mean, is taken over all of them. k-means depends on
-    its start, so the best of ``restarts`` fits counts. A number above that of distinct rows is left out.
+    Training rows repeat a lot, so the log is parsed once, and fits, costs and silhouettes are taken from the distinct rows,
+    weighted by how often they occur. k-means depends on its start, so the best of ``restarts`` fits counts. A number above
+    that of distinct rows is left out.
     """
     fields = [feat.NUMERIC, *feat.CATEGORICAL]
-    training = training_rows(spark, data_dir).select(*fields)
-    distinct = training.groupBy(*fields).agg(F.count("*").cast("double").alias("weight")).persist()
+    counted = training_rows(spark, data_dir).groupBy(*fields).agg(F.count("*").cast("double").alias("weight"))
+    # Read back, the few rows lie in few partitions, however many the shuffle had; each step of each fit runs a task for each.
+    distinct = stored(counted, "distinct-training-rows")
+    n_rows = distinct.count()
+    counts = [k for k in counts if k <= n_rows]
+    if not counts:
+        return spark.createDataFrame([], "k int, cost double, silhouette double")
+    model = feat.fit_features(distinct)
+    rows = feat.featurize(distinct, model).persist()
     try:
-        n_rows = distinct.count()
-        counts = [k for k in counts if k <= n_rows]
-        if not counts:
-            return spark.createDataFrame([], "k int, cost double, silhouette double")
-        model = feat.fit_features(distinct)
-        rows = feat.featurize(distinct, model).persist()
         found = []
         for k in counts:
             detector = det.Detector(model, best_fit(rows, k, restarts))
-            cost = det.score(rows, detector).agg(F.sum(F.col("weight") * F.col("sq_distance"))).first()[0]
-            found.append((k, cost, det.silhouette(det.score(training, detector, keep_features=True), detector)))
-        rows.unpersist()
+            scored = det.score(rows, detector)
+            cost = scored.agg(F.sum(F.col("weight") * F.col("sq_distance"))).first()[0]
+            found.append((k, cost, det.silhouette(scored, detector, weight="weight")))
     finally:
-        distinct.unpersist()
+        rows.unpersist()
     return spark.createDataFrame(found, "k int, cost double, silhouette double")

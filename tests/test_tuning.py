@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from logsieve.operators import detector as det
+from logsieve.operators import features as feat
 from logsieve.plans import detection, parsing, tuning
 
 
@@ -42,3 +44,31 @@ def test_no_more_clusters_than_distinct_rows(spark, scratch, lines, counts):
     rows = [(i, f'10.0.0.1 - - [02/Mar/2025:08:15:30 ] "GET / HTTP/1.1" {code} 5') for i, code in enumerate(lines)]
     spark.createDataFrame(rows, "line_id bigint, value string").write.parquet(f"{scratch}/train_lines.parquet")
     assert {r.k for r in tuning.compare_cluster_counts(spark, scratch, restarts=2).collect()} == counts
+
+
+def test_fits_run_in_few_tasks(spark, sf001, monkeypatch):
+    parts, fit = [], tuning.best_fit
+
+    def recorded(rows, k, restarts):
+        parts.append(rows.rdd.getNumPartitions())
+        return fit(rows, k, restarts)
+
+    monkeypatch.setattr(tuning, "best_fit", recorded)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        tuning.compare_cluster_counts(spark, sf001, counts=[2], restarts=1)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert max(parts) <= 8
+
+
+@pytest.mark.parametrize("k", [2, 3, 4])
+def test_counted_rows_have_the_silhouette_of_all_rows(spark, k):
+    counts = {(200, "/", "GET"): 5, (201, "/news", "GET"): 1, (301, "/", "POST"): 3, (302, None, "GET"): 2, (500, "/", "GET"): 1}
+    distinct = spark.createDataFrame([(*row, float(n)) for row, n in counts.items()],
+                                     "response_code int, endpoint string, method string, weight double")
+    every = distinct.selectExpr("*", "explode(sequence(1, int(weight))) as copy")
+    detector = det.fit_detector(every, k=k)
+    assert det.silhouette(det.score(feat.featurize(distinct, detector.features), detector), detector, weight="weight") == pytest.approx(
+        det.silhouette(det.score(every, detector, keep_features=True), detector))
