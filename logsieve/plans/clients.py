@@ -32,35 +32,38 @@ def client_floods(spark: SparkSession, data_dir: str, multiple: float = 5) -> Da
             .select("ip_address", "minute", "n_requests", "median_rate"))
 
 
-def _sessions(rows: DataFrame, by: list[str], gap_seconds: int) -> DataFrame:
-    """Joins rows (start, end, n, first, last, surprise) of each group that follow within the gap."""
-    in_order = Window.partitionBy(*by).orderBy("first.at", "first.line_id")
-    new = F.unix_micros("start") - F.unix_micros(F.lag("end").over(in_order)) > gap_seconds * 1_000_000
-    number: Column = F.sum(F.coalesce(new, F.lit(True)).cast("int")).over(in_order)
-    return rows.withColumn("session", number).groupBy(*by, "session").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").alias("n"),
-        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("surprise").alias("surprise")).drop("session")
+def _joined(rows: DataFrame, *by: str) -> DataFrame:
+    """One row for each group of rows (n, first, last, surprise)."""
+    return rows.groupBy(*by).agg(F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"),
+                                 F.sum("surprise").alias("surprise"))
 
 
 def _visits(requests: DataFrame, gap_seconds: int, block_hours: int) -> DataFrame:
-    """Visits of requests (ip_address, event_ts, line_id, endpoint, surprise).
+    """Visits of requests (ip_address, event_ts, line_id, endpoint, surprise); copies of a line, equal in every column, count once.
 
-    Requests are joined within blocks of hours first, so a client that sends a large share of all
-    lines is spread over tasks; what is left per block is a few rows.
+    A client's requests within a block of time no longer than the gap (nor than ``block_hours``) belong to one visit, so
+    each block is summed up first. That spreads a client that sends a large share of all lines over tasks, and leaves at most
+    a row per client and block to look for pauses in. Copies lie in one block and go there: requests are dealt out and sorted once.
     """
+    micros = max(min(gap_seconds, 3600 * block_hours) * 1_000_000, 1)
+    once = (requests.withColumn("block", F.floor(F.unix_micros("event_ts") / micros)).repartition("ip_address", "block")
+            .dropDuplicates(["ip_address", "block", "event_ts", "line_id"]))
     request = F.struct(F.col("event_ts").alias("at"), "line_id", "endpoint")
-    rows = requests.select(
-        "ip_address", F.floor(F.unix_seconds("event_ts") / (3600 * block_hours)).alias("block"),
-        F.col("event_ts").alias("start"), F.col("event_ts").alias("end"), F.lit(1).cast("bigint").alias("n"),
-        request.alias("first"), request.alias("last"), "surprise")
-    return _sessions(_sessions(rows, ["ip_address", "block"], gap_seconds).drop("block"), ["ip_address"], gap_seconds)
+    blocks = _joined(once.select("ip_address", "block", F.lit(1).cast("bigint").alias("n"), request.alias("first"),
+                                 request.alias("last"), "surprise"), "ip_address", "block")
+
+    in_order = Window.partitionBy("ip_address").orderBy("block")
+    new = F.unix_micros("first.at") - F.unix_micros(F.lag("last.at").over(in_order)) > gap_seconds * 1_000_000
+    number: Column = F.sum(F.coalesce(new, F.lit(True)).cast("int")).over(in_order)
+    return _joined(blocks.withColumn("visit", number), "ip_address", "visit")
 
 
 def client_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800, block_hours: int = 1) -> DataFrame:
     """Each client's requests grouped into visits that a pause of more than ``gap_seconds`` separates."""
-    requests = _requests(parsed_access_lines(spark, data_dir, "clf")).withColumn("surprise", F.lit(0.0))
+    requests = (parsed_access_lines(spark, data_dir, "clf").where("event_ts is not null")
+                .select("ip_address", "event_ts", "line_id", "endpoint", F.lit(0.0).alias("surprise")))
     visits = _visits(requests, gap_seconds, block_hours)
-    return visits.select("ip_address", F.col("start").alias("session_start"), F.col("end").alias("session_end"),
+    return visits.select("ip_address", F.col("first.at").alias("session_start"), F.col("last.at").alias("session_end"),
                          F.col("n").alias("n_requests"), F.col("first.endpoint").alias("first_endpoint"),
                          F.col("last.endpoint").alias("last_endpoint"))
 
@@ -81,5 +84,5 @@ def unusual_visits(spark: SparkSession, data_dir: str, gap_seconds: int = 1800,
     leaving = stored(steps.groupBy("page").agg(F.sum("n").alias("n_leaving")), "pages")
     chances = steps.join(leaving, "page").select("page", "endpoint", F.log(F.col("n_leaving") / F.col("n")).alias("surprise"))
     visits = _visits(requests.join(stored(chances, "chances"), ["page", "endpoint"], "left"), gap_seconds, block_hours)
-    return visits.where("n > 1").select("ip_address", F.col("start").alias("session_start"), (F.col("n") - 1).alias("n_steps"),
+    return visits.where("n > 1").select("ip_address", F.col("first.at").alias("session_start"), (F.col("n") - 1).alias("n_steps"),
                                         (F.col("surprise") / (F.col("n") - 1)).alias("surprise"))

@@ -74,3 +74,24 @@ def test_a_visit_without_choices_is_no_surprise(spark, scratch):
     spark.createDataFrame(rows + rows[:2], ACCESS_LINES).write.parquet(f"{scratch}/gateway_lines.parquet")
     got = clients.unusual_visits(spark, scratch).collect()
     assert [(r.ip_address, r.n_steps, r.surprise) for r in got] == [("10.0.0.1", 2, 0.0)]
+
+
+def _write_requests(spark, scratch, asked):
+    rows = [(i, "f", i, dt.datetime(2025, 3, 3), f'{ip} - - [03/Mar/2025:{at} +0000] "GET /{i} HTTP/1.1" 200 5') for i, (ip, at) in enumerate(asked)]
+    spark.createDataFrame(rows + rows[:3], ACCESS_LINES).write.parquet(f"{scratch}/access_lines.parquet")
+
+
+def test_sessions_with_other_gaps(spark, scratch):
+    # Made-up requests, some of them copied, with pauses of exactly the gap and one second more.
+    _write_requests(spark, scratch, [("10.0.0.1", at) for at in ("07:59:59", "08:00:00", "08:00:10", "08:00:21", "10:00:21", "12:00:22")])
+    for gap, sizes in ((0, [1] * 6), (10, [3, 1, 1, 1]), (7200, [5, 1])):
+        found = clients.client_sessions(spark, scratch, gap_seconds=gap).orderBy("session_start").collect()
+        assert [r.n_requests for r in found] == sizes
+        assert found[0].first_endpoint == "/0" and found[-1].last_endpoint == "/5"
+
+
+def test_requests_are_sorted_once(spark, scratch):
+    _write_requests(spark, scratch, [("10.0.0.1", "08:00:00")] * 3)
+    plan = clients.client_sessions(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    # Requests once, then the sums of their blocks by client and by visit.
+    assert plan.count("+- Sort [") == 3
